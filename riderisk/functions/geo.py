@@ -32,8 +32,8 @@ def haversine_km(lat1: Column | str, lon1: Column | str,
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
     dlat = p2 - p1
     dlon = F.radians(_col(lon2)) - F.radians(_col(lon1))
-    a = (F.pow(F.sin(dlat / 2), 2)
-         + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2))
+    s_lat, s_lon = F.sin(dlat / 2), F.sin(dlon / 2)
+    a = s_lat * s_lat + F.cos(p1) * F.cos(p2) * s_lon * s_lon
     a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
     return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
 

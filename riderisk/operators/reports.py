@@ -134,20 +134,19 @@ def station_volume_layer(activity: DataFrame) -> DataFrame:
 
 # ---- station score reports ---------------------------------------------------------------------
 
-def _small_percentiles(df: DataFrame, col: str, probs: list[float]) -> list[Column]:
-    """Exact linear percentiles of a bounded table (one row per station)."""
-    return [F.percentile(F.col(col), F.lit(p)).alias(f"_p{int(p * 100)}") for p in probs]
+def _quartile_row(df: DataFrame, col: str, probs: dict[str, float]) -> DataFrame:
+    """One row of exact linear percentiles of a column over the whole table."""
+    return grouped_quantiles(df, [], col, probs, LINEAR)
 
 
 def risk_thresholds(station_risk: DataFrame) -> DataFrame:
     """P25/P75 of local and blended station scores and the count strictly above P75."""
     parts = []
     for score in ("local_risk_score", "risk_score"):
-        q = station_risk.agg(F.count(F.lit(1)).alias("stations"),
-                             *_small_percentiles(station_risk, score, [0.25, 0.75]))
-        above = station_risk.crossJoin(F.broadcast(q)).agg(
-            F.first("stations").alias("stations"), F.first("_p25").alias("p25"),
-            F.first("_p75").alias("p75"), F.count_if(F.col(score) > F.col("_p75")).alias("above_p75"))
+        q = _quartile_row(station_risk, score, {"p25": 0.25, "p75": 0.75})
+        above = station_risk.crossJoin(F.broadcast(q)).groupBy("p25", "p75").agg(
+            F.count(F.lit(1)).alias("stations"),
+            F.count_if(F.col(score) > F.col("p75")).alias("above_p75"))
         parts.append(above.select(F.lit(score).alias("score"), "stations", "p25", "p75",
                                   "above_p75", (F.col("above_p75") / F.col("stations")).alias("share_above")))
     return parts[0].unionByName(parts[1])
@@ -155,7 +154,7 @@ def risk_thresholds(station_risk: DataFrame) -> DataFrame:
 
 def station_risk_tiers(station_risk: DataFrame) -> DataFrame:
     """Low / medium / high tier at the blended-score P25 and P75 (a score equal to P75 is high)."""
-    q = station_risk.agg(*_small_percentiles(station_risk, "risk_score", [0.25, 0.75]))
+    q = _quartile_row(station_risk, "risk_score", {"_p25": 0.25, "_p75": 0.75})
     tier = (F.when(F.col("risk_score") < F.col("_p25"), F.lit("low"))
             .when(F.col("risk_score") < F.col("_p75"), F.lit("medium")).otherwise(F.lit("high")))
     color = F.create_map(*[F.lit(x) for kv in TIER_COLORS.items() for x in kv])
@@ -190,12 +189,12 @@ def destination_lift(station_risk: DataFrame) -> DataFrame:
 def station_risk_summary(station_risk: DataFrame) -> DataFrame:
     parts = []
     for score in ("local_risk_score", "risk_score"):
-        parts.append(station_risk.agg(
+        stats = station_risk.agg(
             F.count(score).alias("count"), F.avg(score).alias("mean"),
-            F.stddev_samp(score).alias("std"), F.min(score).alias("min"),
-            F.percentile(score, F.lit(0.25)).alias("p25"), F.percentile(score, F.lit(0.5)).alias("p50"),
-            F.percentile(score, F.lit(0.75)).alias("p75"), F.max(score).alias("max"))
-            .select(F.lit(score).alias("score"), "*"))
+            F.stddev_samp(score).alias("std"), F.min(score).alias("min"), F.max(score).alias("max"))
+        q = _quartile_row(station_risk, score, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+        parts.append(stats.crossJoin(q).select(F.lit(score).alias("score"), "count", "mean", "std",
+                                               "min", "p25", "p50", "p75", "max"))
     return parts[0].unionByName(parts[1])
 
 

@@ -21,7 +21,6 @@ DEFAULT_RADIUS = 250.0
 # Default side of a hotspot cell, in web-Mercator map units.
 DEFAULT_HOTSPOT_CELL = 250.0
 
-_NEIGHBOURS = F.array(*[F.lit(d) for d in (-1, 0, 1)])
 
 
 def located_points(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
@@ -38,8 +37,9 @@ def mercator_points(df: DataFrame, id_col: str, lat: str = "latitude",
 
 
 def _neighbour_cells(df: DataFrame, cx: str, cy: str) -> DataFrame:
-    return (df.withColumn("_dx", F.explode(_NEIGHBOURS))
-            .withColumn("_dy", F.explode(_NEIGHBOURS))
+    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    return (df.withColumn("_dx", F.explode(offsets))
+            .withColumn("_dy", F.explode(offsets))
             .withColumn(cx, F.col(cx) + F.col("_dx"))
             .withColumn(cy, F.col(cy) + F.col("_dy"))
             .drop("_dx", "_dy"))
@@ -66,7 +66,8 @@ def mercator_radius_pairs(stations: DataFrame, crashes: DataFrame, radius: float
         "collision_id", "x", "y",
         F.floor(F.col("x") / r).alias("_cx"), F.floor(F.col("y") / r).alias("_cy"))
     pairs = _hash_join_cells(c, _neighbour_cells(s, "_cx", "_cy"), max_broadcast_rows)
-    d2 = F.pow(F.col("x") - F.col("sx"), 2) + F.pow(F.col("y") - F.col("sy"), 2)
+    dx, dy = F.col("x") - F.col("sx"), F.col("y") - F.col("sy")
+    d2 = dx * dx + dy * dy
     return (pairs.where(d2 < F.lit(r * r))
             .select("station_id", "collision_id", F.sqrt(d2).alias("distance_m")))
 
