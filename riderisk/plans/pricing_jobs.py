@@ -55,15 +55,15 @@ def trip_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     return PL.priced_trips(spark, folder).select("ride_id", "trip_risk_raw", "trip_risk_score")
 
 
-def trip_pricing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every pricing ride with its three factors, raw and normalised risk, and premium."""
-    return PL.priced_trips(spark, folder).select(*P.PRICED_COLUMNS)
+def trip_pricing(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Price every pricing ride: three factors, raw and normalised risk, premium.
 
-
-def write_trip_pricing(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Price every ride, save the four fitted tables and the priced rides under ``out``."""
+    The four fitted tables go to ``out/factors`` and the priced rides to
+    ``out/priced_trips`` (``out`` defaults to a fresh folder under the shared
+    checkpoint root); the priced rides are returned from storage.
+    """
     m = PL.priced_model(spark, folder)
-    base = out.rstrip("/")
+    base = (out or scratch_path(spark, "pricing")).rstrip("/")
     PL.save_factors(m.factors, f"{base}/factors")
     return PL.save_table(m.priced.select(*P.PRICED_COLUMNS), f"{base}/priced_trips")
 

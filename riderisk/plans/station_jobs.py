@@ -15,6 +15,7 @@ from riderisk.operators import spatial as S
 from riderisk.operators import stations as ST
 from riderisk.operators import trips as T
 from riderisk.plans import pipeline as PL
+from riderisk.session import scratch_path
 from riderisk.sources.tables import read_trips
 
 
@@ -28,13 +29,13 @@ def station_aliases(spark: SparkSession, folder: str) -> DataFrame:
     return ST.station_aliases(PL.stash(PL.stations_by_id(spark, folder)))
 
 
-def station_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The deduplicated station table: one station per name."""
-    return PL.station_catalog(spark, folder)
+def station_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The deduplicated station table (one station per name), saved with its alias table.
 
-
-def write_station_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the station table and the alias table under ``out``; return the stations."""
+    Both tables are written under ``out`` (a fresh folder under the shared checkpoint
+    root by default); the stations are returned as read back from storage.
+    """
+    out = out or scratch_path(spark, "stations")
     by_id = PL.stash(PL.stations_by_id(spark, folder))
     PL.save_table(ST.station_aliases(by_id), f"{out.rstrip('/')}/station_aliases")
     return PL.save_table(ST.station_catalog(by_id), f"{out.rstrip('/')}/stations")
@@ -95,13 +96,9 @@ def destination_risk(spark: SparkSession, folder: str) -> DataFrame:
     return PL.station_scores(spark, folder).destination
 
 
-def station_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The fourteen-column station risk table."""
-    return PL.station_scores(spark, folder).station_risk
-
-
-def write_station_risk(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the station risk table to ``out`` and return it read back."""
+def station_risk_scores(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The fourteen-column station risk table, saved to ``out`` and returned from storage."""
+    out = out or scratch_path(spark, "station-risk")
     return PL.save_table(PL.station_scores(spark, folder).station_risk, out)
 
 
