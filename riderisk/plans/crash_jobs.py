@@ -112,3 +112,22 @@ def crash_week_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bicycle crashes per (hour, dow) cell, all 168 cells."""
     return PL.temporal_grid(spark, folder).select("hour", "dow", "accident_count")
 
+
+
+def preprocess_crash_files(spark: SparkSession, crash_csv: str, vehicle_csv: str, out: str,
+                           year: int = C.DEFAULT_YEAR) -> DataFrame:
+    """Clean the collision exports and save three tables under ``out``.
+
+    ``crashes_clean``: collisions of ``year`` inside the box with parsed time and bicycle
+    flags; ``crashes_bike``: the clean rows that pass the five-test bicycle rule;
+    ``cleaning_funnel``: rows kept and removed per step. Returns the clean table.
+    """
+    from riderisk.sources.csvfiles import read_crash_csv, read_vehicle_csv
+    base = out.rstrip("/")
+    crashes, vehicles = read_crash_csv(spark, crash_csv), read_vehicle_csv(spark, vehicle_csv)
+    clean = PL.save_table(C.clean_crashes(crashes, vehicles, year), f"{base}/crashes_clean")
+    PL.save_table(C.bike_crashes(clean), f"{base}/crashes_bike")
+    flagged = C.flag_bike_vehicles(C.with_crash_time(crashes), vehicles)
+    PL.save_table(RP.step_funnel(flagged, C.crash_cleaning_steps(crashes, vehicles, year)),
+                  f"{base}/cleaning_funnel")
+    return clean

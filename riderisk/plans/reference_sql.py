@@ -611,3 +611,8 @@ FROM pts JOIN v ON v.g = pts.g GROUP BY pts.g, pts.point, pts.x, pts.n, pts.h"""
 DURATION_DENSITY_BY_RIDER_SQL = _density("pt", "dur", "AND dur BETWEEN 0.0::DOUBLE AND 60.0::DOUBLE")
 PREMIUM_DENSITY_BY_RIDER_SQL = _density("priced", "premium_usd")
 TRIP_SCORE_DENSITY_BY_RIDER_SQL = _density("priced", "trip_risk_score")
+
+LANDED_TRIPS_SQL = _q("""SELECT ride_id, rideable_type, s_ts AS started_at, e_ts AS ended_at,
+  start_station_name, start_station_id, end_station_name, end_station_id, start_lat, start_lng,
+  end_lat, end_lng, member_casual, source_archive, source_member,
+  CAST(year(s_ts) AS INTEGER) AS start_year, CAST(month(s_ts) AS INTEGER) AS start_month FROM tp""")

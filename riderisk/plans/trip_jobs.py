@@ -113,3 +113,17 @@ def top_start_stations(spark: SparkSession, folder: str) -> DataFrame:
 def station_volume_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Map rows sizing each start station by exploration ride volume."""
     return RP.station_volume_layer(RP.station_activity(_exploration(spark, folder)))
+
+
+def ingest_trip_archives(spark: SparkSession, pattern: str, out: str,
+                         first_only: bool = False) -> DataFrame:
+    """Land every ride record of every archive member matching ``pattern`` into ``out``.
+
+    The typed table is written partitioned by start year and month (an overwrite, so a
+    rerun after a stop lands each member exactly once) and returned from storage. With
+    ``first_only`` only the first CSV member of each archive is read.
+    """
+    from riderisk.plans.pipeline import save_table
+    from riderisk.sources.archives import read_trip_archives
+    typed = T.landed_trips(read_trip_archives(spark, pattern, first_only)).select(*LANDED_COLUMNS)
+    return save_table(typed, out, partition_by=["start_year", "start_month"]).select(*LANDED_COLUMNS)
