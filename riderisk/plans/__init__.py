@@ -8,6 +8,7 @@ in plain SQL to that statement (DuckDB dialect, used by the tests).
 from __future__ import annotations
 
 from riderisk.plans import crash_jobs as _cj
+from riderisk.plans import label_jobs as _lj
 from riderisk.plans import pricing_jobs as _pj
 from riderisk.plans import reference_sql as _sql
 from riderisk.plans import station_jobs as _sj
@@ -95,6 +96,9 @@ JOBS = {
     "premium_density_by_rider": _pj.premium_density_by_rider,
     "trip_score_density_by_rider": _pj.trip_score_density_by_rider,
     "quote_with_saved_factors": _pj.quote_with_saved_factors,
+    # labels
+    "accident_proximal_labels": _lj.accident_proximal_labels,
+    "accident_proximal_classifier": _lj.accident_proximal_classifier,
 }
 
 REFERENCE_SQL = {

@@ -616,3 +616,29 @@ LANDED_TRIPS_SQL = _q("""SELECT ride_id, rideable_type, s_ts AS started_at, e_ts
   start_station_name, start_station_id, end_station_name, end_station_id, start_lat, start_lng,
   end_lat, end_lng, member_casual, source_archive, source_member,
   CAST(year(s_ts) AS INTEGER) AS start_year, CAST(month(s_ts) AS INTEGER) AS start_month FROM tp""")
+
+
+def _haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    a = (f"(sin((radians({lat2}) - radians({lat1})) / 2) * sin((radians({lat2}) - radians({lat1})) / 2)"
+         f" + cos(radians({lat1})) * cos(radians({lat2}))"
+         f" * sin((radians({lon2}) - radians({lon1})) / 2) * sin((radians({lon2}) - radians({lon1})) / 2))")
+    return (f"(2.0::DOUBLE * 6371.0::DOUBLE * asin(sqrt(CASE WHEN {a} > 1.0::DOUBLE THEN 1.0::DOUBLE"
+            f" ELSE {a} END)))")
+
+
+ACCIDENT_PROXIMAL_LABELS_SQL = _q(f"""
+, lr AS (SELECT row_number() OVER () AS rid, ride_id, s_ts, e_ts, start_lat, start_lng, end_lat, end_lng
+         FROM tp WHERE s_ts <= e_ts AND start_lat IS NOT NULL AND start_lng IS NOT NULL),
+bc AS (SELECT collision_id, cdt, latitude, longitude FROM bike
+       WHERE cdt IS NOT NULL AND latitude <> 0 AND longitude <> 0),
+near AS (
+  SELECT lr.rid, count(DISTINCT bc.collision_id) AS n FROM lr, bc
+  WHERE bc.cdt >= lr.s_ts - INTERVAL 30 MINUTE AND bc.cdt <= lr.e_ts + INTERVAL 30 MINUTE
+    AND (1000.0::DOUBLE * {_haversine_km("bc.latitude", "bc.longitude", "lr.start_lat", "lr.start_lng")}
+           <= 250.0::DOUBLE
+         OR (lr.end_lat IS NOT NULL AND lr.end_lng IS NOT NULL AND 1000.0::DOUBLE
+             * {_haversine_km("bc.latitude", "bc.longitude", "lr.end_lat", "lr.end_lng")} <= 250.0::DOUBLE))
+  GROUP BY lr.rid)
+SELECT lr.ride_id, CAST(coalesce(near.n, 0) > 0 AS INTEGER) AS accident_proximal,
+  CAST(coalesce(near.n, 0) AS BIGINT) AS near_crashes
+FROM lr LEFT JOIN near ON lr.rid = near.rid""")
