@@ -60,8 +60,7 @@ def kde_by_group(df: DataFrame, group: str, value: str, groups: list[str],
     sums = spread.groupBy("_g", "point").agg(
         F.sum(F.col("_c") * F.exp(F.lit(-0.5) * z * z)).alias("_sum"))
 
-    axis = df.sparkSession.range(1, points + 1).select(F.col("id").cast("int").alias("point"))
-    curve = stats.crossJoin(F.broadcast(axis))
+    curve = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
     out = curve.join(sums, ["_g", "point"], "left")
     norm = F.col("_n").cast("double") * F.col("_h") * F.lit(math.sqrt(2.0 * math.pi))
     return out.select(F.col("_g").alias(group), "point", _x_at(F.col("point"), points).alias("x"),

@@ -34,6 +34,12 @@ def semi_join_small(big: DataFrame, keys: DataFrame, on, max_rows: int = MAX_BRO
     return join_small(big, keys, on, "left_semi", max_rows)
 
 
-def attach_constant_row(big: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate (bounds, totals) to every row with a broadcast cross join."""
-    return big.crossJoin(F.broadcast(one_row))
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the fields of a one-row aggregate (bounds, totals, quantiles) as literal columns.
+
+    The aggregate is computed once and only its few values come back to the driver, so
+    no join is planned; an empty aggregate gives nulls.
+    """
+    row = one_row.first()
+    return df.select("*", *[F.lit(row[f.name] if row is not None else None).cast(f.dataType)
+                            .alias(f.name) for f in one_row.schema.fields])

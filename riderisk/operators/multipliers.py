@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from riderisk.operators.joins import with_scalars
 from riderisk.operators.quantiles import exact_median
 
 
 def week_cells(spark: SparkSession) -> DataFrame:
     """All 168 (hour 0-23, dow 1-7) cells; a fixed-size table."""
-    hours = spark.range(0, 24).select(F.col("id").cast("int").alias("hour"))
-    days = spark.range(1, 8).select(F.col("id").cast("int").alias("dow"))
-    return hours.crossJoin(days)
+    cell = F.col("id")
+    return spark.range(0, 24 * 7).select((cell / 7).cast("int").alias("hour"),
+                                         (cell % 7 + 1).cast("int").alias("dow"))
 
 
 def crash_week_counts(bike: DataFrame) -> DataFrame:
@@ -65,5 +66,5 @@ def rider_multipliers(medians: DataFrame) -> DataFrame:
     total = medians.where(F.col("is_total")).select(F.col("median_minutes").alias("_total"))
     per_type = medians.where(~F.col("is_total"))
     mult = F.when(F.col("_total") != 0, F.col("median_minutes") / F.col("_total"))
-    return (per_type.crossJoin(F.broadcast(total))
+    return (with_scalars(per_type, total)
             .select("member_casual", "median_minutes", mult.alias("rider_multiplier")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.functions import clip, min_max_scaled, round_half_up_cents
-from riderisk.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, join_small
+from riderisk.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, join_small, with_scalars
 from riderisk.operators.trips import add_time_keys
 
 # Premium parameters in dollars: the base premium and the range added at score 1.
@@ -95,7 +95,7 @@ def raw_risk_bounds(raw: DataFrame) -> DataFrame:
 def score_and_price(raw: DataFrame, bounds: DataFrame, base: float = BASE_PREMIUM,
                     risk_range: float = RISK_RANGE) -> DataFrame:
     """Normalise the raw risk with fixed bounds and price it; the score is not clipped."""
-    scored = raw.crossJoin(F.broadcast(bounds)).withColumn(
+    scored = with_scalars(raw, bounds).withColumn(
         "trip_risk_score", min_max_scaled(F.col("trip_risk_raw"), F.col("raw_min"), F.col("raw_max")))
     premium = clip(round_half_up_cents(F.lit(float(base)) + F.lit(float(risk_range))
                                        * F.col("trip_risk_score")), base, base + risk_range)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riderisk.operators.joins import with_scalars
 from riderisk.operators.quantiles import LINEAR, NEAREST, grouped_quantiles
 
 # Risk-tier colours for the map layer: low, medium, high.
@@ -89,11 +90,10 @@ def rider_time_profile(rides: DataFrame, part: str, values: list[int]) -> DataFr
     The counts are reduced first; the zero fill crosses the few rider types with a
     fixed list of hours, weekdays or months.
     """
-    spark = rides.sparkSession
     counts = count_by(rides, ["member_casual", part], "rides")
-    types = counts.select(F.col("member_casual").alias("_mc")).distinct()
-    axis = spark.createDataFrame([(v,) for v in values], f"_{part} int")
-    cells = types.crossJoin(F.broadcast(axis))
+    axis = F.array(*[F.lit(int(v)) for v in values])
+    cells = (counts.select(F.col("member_casual").alias("_mc")).distinct()
+             .select("_mc", F.explode(axis).alias(f"_{part}")))
     cond = F.col("_mc").eqNullSafe(F.col("member_casual")) & (F.col(f"_{part}") == F.col(part))
     joined = cells.join(counts, cond, "left").select(
         F.col("_mc").alias("member_casual"), F.col(f"_{part}").alias(part),
@@ -144,7 +144,7 @@ def risk_thresholds(station_risk: DataFrame) -> DataFrame:
     parts = []
     for score in ("local_risk_score", "risk_score"):
         q = _quartile_row(station_risk, score, {"p25": 0.25, "p75": 0.75})
-        above = station_risk.crossJoin(F.broadcast(q)).groupBy("p25", "p75").agg(
+        above = with_scalars(station_risk, q).groupBy("p25", "p75").agg(
             F.count(F.lit(1)).alias("stations"),
             F.count_if(F.col(score) > F.col("p75")).alias("above_p75"))
         parts.append(above.select(F.lit(score).alias("score"), "stations", "p25", "p75",
@@ -158,7 +158,7 @@ def station_risk_tiers(station_risk: DataFrame) -> DataFrame:
     tier = (F.when(F.col("risk_score") < F.col("_p25"), F.lit("low"))
             .when(F.col("risk_score") < F.col("_p75"), F.lit("medium")).otherwise(F.lit("high")))
     color = F.create_map(*[F.lit(x) for kv in TIER_COLORS.items() for x in kv])
-    tiered = station_risk.crossJoin(F.broadcast(q)).withColumn("tier", tier)
+    tiered = with_scalars(station_risk, q).withColumn("tier", tier)
     return tiered.withColumn("color", color[F.col("tier")]).drop("_p25", "_p75")
 
 
@@ -193,8 +193,8 @@ def station_risk_summary(station_risk: DataFrame) -> DataFrame:
             F.count(score).alias("count"), F.avg(score).alias("mean"),
             F.stddev_samp(score).alias("std"), F.min(score).alias("min"), F.max(score).alias("max"))
         q = _quartile_row(station_risk, score, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-        parts.append(stats.crossJoin(q).select(F.lit(score).alias("score"), "count", "mean", "std",
-                                               "min", "p25", "p50", "p75", "max"))
+        parts.append(with_scalars(stats, q).select(F.lit(score).alias("score"), "count", "mean",
+                                                   "std", "min", "p25", "p50", "p75", "max"))
     return parts[0].unionByName(parts[1])
 
 
@@ -212,12 +212,12 @@ def histogram(df: DataFrame, col: str, bins: int = 30, count_name: str = "count"
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
     rng = rng.select("_lo", "_hi", ((F.col("_hi") - F.col("_lo")) / F.lit(float(bins))).alias("_w"))
-    binned = vals.crossJoin(F.broadcast(rng)).select(
+    binned = with_scalars(vals, rng).select(
         F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int") + 1,
                 F.lit(bins)).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("_c"))
     axis = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    edges = axis.crossJoin(F.broadcast(rng)).select(
+    edges = with_scalars(axis, rng).select(
         "bin", (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("lower"),
         (F.col("_lo") + F.col("bin") * F.col("_w")).alias("upper"))
     return (edges.join(F.broadcast(counts), "bin", "left")
@@ -231,7 +231,7 @@ def describe_nearest(df: DataFrame, col: str) -> DataFrame:
                    F.avg(col).alias("mean"), F.stddev_samp(col).alias("std"),
                    F.min(col).alias("min"), F.max(col).alias("max"))
     q = grouped_quantiles(df, [], col, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, NEAREST)
-    return stats.crossJoin(q).select(
+    return with_scalars(stats, q).select(
         "count", "null_count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
@@ -352,6 +352,3 @@ def portfolio_economics(priced: DataFrame, months: Column | None = None,
            .withColumn("margin", F.col("net") / F.col("gwp")))
     return out.drop("_months")
 
-
-def axis_values(spark: SparkSession, name: str, values: list[int]) -> DataFrame:
-    return spark.createDataFrame([(v,) for v in values], f"{name} int")

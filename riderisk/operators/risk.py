@@ -4,7 +4,7 @@ local_risk   = max(floor, 0.4 mm(bike crashes) + 0.4 mm(cyclist casualties) + 0.
 risk_score   = w * local + (1 - w) * mean local risk of the end stations of outgoing rides
 
 mm is min-max scaling over all scored stations (0 for a constant column). The
-min and max are a one-row aggregate attached by a broadcast cross join.
+min and max are a one-row aggregate whose values are attached as literals.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.functions import min_max_scaled, ratio_or_zero
-from riderisk.operators.joins import join_small
+from riderisk.operators.joins import join_small, with_scalars
 
 # Weights of the three scaled measures in the local score, and its floor.
 LOCAL_WEIGHTS = {"bike_accident_count": 0.4, "cyclist_injuries": 0.4, "accident_count": 0.2}
@@ -54,7 +54,7 @@ def local_risk_scores(exposure: DataFrame, weights: dict[str, float] | None = No
     weights = weights or LOCAL_WEIGHTS
     bounds = exposure.agg(*[F.min(c).cast("double").alias(f"_min_{c}") for c in weights],
                           *[F.max(c).cast("double").alias(f"_max_{c}") for c in weights])
-    with_bounds = exposure.crossJoin(F.broadcast(bounds))
+    with_bounds = with_scalars(exposure, bounds)
     score = None
     for c, w in weights.items():
         term = F.lit(float(w)) * min_max_scaled(F.col(c).cast("double"), F.col(f"_min_{c}"),
