@@ -322,26 +322,32 @@ PORTFOLIO_DEFAULTS = {
 }
 
 
-def portfolio_economics(priced: DataFrame, months: Column | None = None,
-                        assumptions: dict[str, float] | None = None) -> DataFrame:
-    """One-row business case from priced rides; ``months`` defaults to distinct archives."""
-    a = dict(PORTFOLIO_DEFAULTS, **(assumptions or {}))
-    base = priced.agg(
+def portfolio_inputs(priced: DataFrame, months: Column | None = None) -> DataFrame:
+    """One row of volumes from priced rides: trips by rider type, mean premium, months covered.
+
+    ``months`` defaults to the number of distinct monthly archives among the rides.
+    """
+    return priced.agg(
         F.count(F.lit(1)).alias("priced_trips"),
         F.count_if(F.col("member_casual") == "casual").alias("casual_trips"),
         F.count_if(F.col("member_casual") == "member").alias("member_trips"),
         F.avg("premium_usd").alias("mean_premium"),
-        (months if months is not None else F.count_distinct("source_archive")).alias("_months"))
+        (months if months is not None else F.count_distinct("source_archive")).alias("months"))
+
+
+def business_case(inputs: DataFrame, assumptions: dict[str, float] | None = None) -> DataFrame:
+    """Yearly written premium, claims, costs, ratios and net contribution from the volume row."""
+    a = dict(PORTFOLIO_DEFAULTS, **(assumptions or {}))
     L = F.lit
     total_losses = L(a["city_bike_crashes"]) * L(a["trip_share"]) * L(a["claim_rate"]) * L(a["payout"])
-    out = (base
+    out = (inputs
            .withColumn("total_losses", total_losses)
            .withColumn("expected_loss_per_trip", F.col("total_losses") / F.col("priced_trips"))
            .withColumn("implied_loss_ratio", F.col("expected_loss_per_trip") / F.col("mean_premium"))
            .withColumn("casual_share", F.col("casual_trips") / F.col("priced_trips"))
            .withColumn("annual_insured", (F.col("casual_trips") * L(a["opt_in_casual"])
                                           + F.col("member_trips") * L(a["opt_in_member"]))
-                       * L(12.0) / F.col("_months"))
+                       * L(12.0) / F.col("months"))
            .withColumn("gwp", F.col("annual_insured") * F.col("mean_premium"))
            .withColumn("claims", F.col("annual_insured") * F.col("expected_loss_per_trip"))
            .withColumn("expenses", F.col("gwp") * L(a["variable_admin"]) + L(a["fixed_admin"]))
@@ -350,5 +356,11 @@ def portfolio_economics(priced: DataFrame, months: Column | None = None,
            .withColumn("loss_ratio", F.col("claims") / F.col("gwp"))
            .withColumn("combined_ratio", (F.col("claims") + F.col("expenses")) / F.col("gwp"))
            .withColumn("margin", F.col("net") / F.col("gwp")))
-    return out.drop("_months")
+    return out.drop("months")
+
+
+def portfolio_economics(priced: DataFrame, months: Column | None = None,
+                        assumptions: dict[str, float] | None = None) -> DataFrame:
+    """One-row business case from priced rides (annual losses over the priced, part-year rides)."""
+    return business_case(portfolio_inputs(priced, months), assumptions)
 
