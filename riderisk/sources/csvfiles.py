@@ -39,10 +39,17 @@ VEHICLE_HEADERS = {
 
 
 def read_header_csv(spark: SparkSession, path: str, headers: dict[str, str],
-                    types: dict[str, str]) -> DataFrame:
-    """Read a headered CSV as text, pick columns by header name and cast them."""
+                    types: dict[str, str], multi_line: bool = False) -> DataFrame:
+    """Read a headered CSV as text, pick columns by header name and cast them.
+
+    Files are split across tasks; ``multi_line`` allows quoted line breaks but reads
+    each file in one task, so it is off unless an export needs it.
+    """
+    # Unquoted empty fields become null through a sentinel null marker, while a quoted
+    # empty string stays an empty string (with the default marker both would be null).
     raw = (spark.read.option("header", "true").option("inferSchema", "false")
-           .option("mode", "PERMISSIVE").option("multiLine", "true").option("escape", '"')
+           .option("nullValue", "\u0000").option("emptyValue", "")
+           .option("mode", "PERMISSIVE").option("multiLine", str(multi_line).lower()).option("escape", '"')
            .csv(path))
     present = set(raw.columns)
     cols = []
