@@ -115,6 +115,24 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     return joined.select(*out)
 
 
+def stacked(df: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
+    """One row per (input row, measure): keys, ``_measure`` name and its value ``_value``."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("_measure"), F.col(col).cast("double").alias("_value"))
+                      for name, col in values.items()])
+    return df.select(*keys, F.explode(pairs).alias("_m")).select(*keys, "_m._measure", "_m._value")
+
+
+def exact_medians(df: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
+    """Exact medians of several columns per group in one distributed pass.
+
+    ``values`` maps an output name to an input column; the columns are stacked so a
+    single range partitioning serves all of them, then pivoted back to one row per group.
+    """
+    med = exact_median(stacked(df, keys, values), keys + ["_measure"], "_value", "_median")
+    return med.groupBy(*keys).agg(*[F.max(F.when(F.col("_measure") == name, F.col("_median")))
+                                    .alias(name) for name in values])
+
+
 def exact_median(df: DataFrame, keys: list[str], value: str, name: str | None = None,
                  count_name: str | None = None) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle values."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riderisk.operators.joins import with_scalars
-from riderisk.operators.quantiles import LINEAR, NEAREST, grouped_quantiles
+from riderisk.operators.quantiles import LINEAR, NEAREST, exact_medians, grouped_quantiles, stacked
 
 # Risk-tier colours for the map layer: low, medium, high.
 TIER_COLORS = {"low": "#2ecc71", "medium": "#f39c12", "high": "#e74c3c"}
@@ -80,8 +80,9 @@ def casualty_totals(bike: DataFrame) -> DataFrame:
 def rider_share(rides: DataFrame) -> DataFrame:
     """Rides and share per rider type (null its own group)."""
     counts = count_by(rides, ["member_casual"], "rides")
-    total = F.sum("rides").over(Window.partitionBy())
-    return counts.select("member_casual", "rides", (F.col("rides") / total).alias("share"))
+    total = counts.agg(F.sum("rides").alias("_total"))
+    return with_scalars(counts, total).select("member_casual", "rides",
+                                              (F.col("rides") / F.col("_total")).alias("share"))
 
 
 def rider_time_profile(rides: DataFrame, part: str, values: list[int]) -> DataFrame:
@@ -118,18 +119,18 @@ def station_activity(rides: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rides"),
         F.avg(F.when(F.col("member_casual").isNotNull(),
                      (F.col("member_casual") == "casual").cast("double"))).alias("casual_rate"))
-    med = grouped_quantiles(rides, ["start_station_name"], "start_lat", {"latitude": 0.5}, "midpoint")
-    med_lng = grouped_quantiles(rides, ["start_station_name"], "start_lng", {"longitude": 0.5}, "midpoint")
-    joined = (base.where(F.col("start_station_name").isNotNull())
-              .join(med, "start_station_name", "left").join(med_lng, "start_station_name", "left"))
+    named = rides.where(F.col("start_station_name").isNotNull())
+    med = exact_medians(named, ["start_station_name"], {"latitude": "start_lat", "longitude": "start_lng"})
+    joined = base.where(F.col("start_station_name").isNotNull()).join(med, "start_station_name", "left")
     return joined.select("start_station_name", "rides", "casual_rate", "latitude",
                          "longitude").dropna()
 
 
 def station_volume_layer(activity: DataFrame) -> DataFrame:
-    top = F.max("rides").over(Window.partitionBy())
-    return activity.select("start_station_name", "latitude", "longitude", "rides", "casual_rate",
-                           (F.lit(3.0) + F.lit(12.0) * F.col("rides") / top).alias("radius"))
+    top = activity.agg(F.max("rides").alias("_top"))
+    return with_scalars(activity, top).select(
+        "start_station_name", "latitude", "longitude", "rides", "casual_rate",
+        (F.lit(3.0) + F.lit(12.0) * F.col("rides") / F.col("_top")).alias("radius"))
 
 
 # ---- station score reports ---------------------------------------------------------------------
@@ -139,17 +140,25 @@ def _quartile_row(df: DataFrame, col: str, probs: dict[str, float]) -> DataFrame
     return grouped_quantiles(df, [], col, probs, LINEAR)
 
 
+SCORE_COLUMNS = {"local_risk_score": "local_risk_score", "risk_score": "risk_score"}
+
+
+def _score_quantiles(station_risk: DataFrame, probs: dict[str, float]) -> DataFrame:
+    """Exact linear percentiles of the local and blended scores, one row per score name."""
+    values = stacked(station_risk, [], SCORE_COLUMNS)
+    return grouped_quantiles(values, ["_measure"], "_value", probs, LINEAR).withColumnRenamed(
+        "_measure", "score")
+
+
 def risk_thresholds(station_risk: DataFrame) -> DataFrame:
     """P25/P75 of local and blended station scores and the count strictly above P75."""
-    parts = []
-    for score in ("local_risk_score", "risk_score"):
-        q = _quartile_row(station_risk, score, {"p25": 0.25, "p75": 0.75})
-        above = with_scalars(station_risk, q).groupBy("p25", "p75").agg(
-            F.count(F.lit(1)).alias("stations"),
-            F.count_if(F.col(score) > F.col("p75")).alias("above_p75"))
-        parts.append(above.select(F.lit(score).alias("score"), "stations", "p25", "p75",
-                                  "above_p75", (F.col("above_p75") / F.col("stations")).alias("share_above")))
-    return parts[0].unionByName(parts[1])
+    q = _score_quantiles(station_risk, {"p25": 0.25, "p75": 0.75})
+    values = stacked(station_risk, [], SCORE_COLUMNS).withColumnRenamed("_measure", "score")
+    # q has one row per score name (two rows), so it is broadcast.
+    above = values.join(F.broadcast(q), "score", "inner").groupBy("score", "p25", "p75").agg(
+        F.count(F.lit(1)).alias("stations"), F.count_if(F.col("_value") > F.col("p75")).alias("above_p75"))
+    return above.select("score", "stations", "p25", "p75", "above_p75",
+                        (F.col("above_p75") / F.col("stations")).alias("share_above"))
 
 
 def station_risk_tiers(station_risk: DataFrame) -> DataFrame:
@@ -187,15 +196,13 @@ def destination_lift(station_risk: DataFrame) -> DataFrame:
 
 
 def station_risk_summary(station_risk: DataFrame) -> DataFrame:
-    parts = []
-    for score in ("local_risk_score", "risk_score"):
-        stats = station_risk.agg(
-            F.count(score).alias("count"), F.avg(score).alias("mean"),
-            F.stddev_samp(score).alias("std"), F.min(score).alias("min"), F.max(score).alias("max"))
-        q = _quartile_row(station_risk, score, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-        parts.append(with_scalars(stats, q).select(F.lit(score).alias("score"), "count", "mean",
-                                                   "std", "min", "p25", "p50", "p75", "max"))
-    return parts[0].unionByName(parts[1])
+    values = stacked(station_risk, [], SCORE_COLUMNS).withColumnRenamed("_measure", "score")
+    stats = values.groupBy("score").agg(
+        F.count("_value").alias("count"), F.avg("_value").alias("mean"),
+        F.stddev_samp("_value").alias("std"), F.min("_value").alias("min"), F.max("_value").alias("max"))
+    q = _score_quantiles(station_risk, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return stats.join(F.broadcast(q), "score", "left").select(
+        "score", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 # ---- distribution tables -----------------------------------------------------------------------
@@ -301,9 +308,10 @@ def tier_premium_summary(priced: DataFrame, tiers: DataFrame) -> DataFrame:
     counts = joined.groupBy("tier", "member_casual").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("premium_usd").alias("avg_premium"),
         F.avg("trip_risk_score").alias("avg_trip_risk_score"))
-    total = F.sum("trips").over(Window.partitionBy())
-    return counts.select("tier", "member_casual", "trips", "avg_premium", "avg_trip_risk_score",
-                         (F.col("trips") / total).alias("share_of_trips"))
+    total = counts.agg(F.sum("trips").alias("_total"))
+    return with_scalars(counts, total).select(
+        "tier", "member_casual", "trips", "avg_premium", "avg_trip_risk_score",
+        (F.col("trips") / F.col("_total")).alias("share_of_trips"))
 
 
 # Business-case assumptions: citywide bicycle crashes a year, share of them on shared

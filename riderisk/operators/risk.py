@@ -28,11 +28,15 @@ def station_exposure(stations: DataFrame, pairs: DataFrame, scoring: DataFrame)
     """Per station: crash counts and injuries of its radius pairs, zero without pairs, and ratios.
 
     ``stations``: one row per scored station (station_id); ``pairs``: (station_id,
-    collision_id); ``scoring``: crash_scoring_inputs. The pair table is aggregated
-    per station first, then left-joined, so stations without crashes stay.
+    collision_id), optionally already carrying the scoring columns; ``scoring``:
+    crash_scoring_inputs, joined only when the pairs lack its columns. The pairs are
+    aggregated per station first, then left-joined, so stations without crashes stay.
     """
-    per_pair = pairs.join(scoring.select("collision_id", "is_bike", "cyclist_injuries",
-                                         "persons_injured"), "collision_id", "inner")
+    needed = ["is_bike", "cyclist_injuries", "persons_injured"]
+    if all(c in pairs.columns for c in needed):
+        per_pair = pairs
+    else:
+        per_pair = pairs.join(scoring.select("collision_id", *needed), "collision_id", "inner")
     counts = per_pair.groupBy("station_id").agg(
         F.count("collision_id").alias("accident_count"),
         F.count_if(F.col("is_bike")).alias("bike_accident_count"),

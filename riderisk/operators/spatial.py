@@ -52,24 +52,28 @@ def _hash_join_cells(points: DataFrame, sites: DataFrame, max_rows: int) -> Data
 
 
 def mercator_radius_pairs(stations: DataFrame, crashes: DataFrame, radius: float = DEFAULT_RADIUS,
-                          max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                          max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                          carry: list[str] | None = None) -> DataFrame:
     """Every (station, collision) whose Mercator distance is strictly below ``radius``.
 
     ``stations``: (station_id, latitude, longitude); ``crashes``: (collision_id,
-    latitude, longitude). Rows without a usable location are ignored.
+    latitude, longitude, and any ``carry`` columns, which are kept on each pair so
+    later aggregates need no second join). Rows without a usable location are ignored.
     """
     r = float(radius)
+    carry = list(carry or [])
     s = mercator_points(stations, "station_id").select(
         "station_id", F.col("x").alias("sx"), F.col("y").alias("sy"),
         F.floor(F.col("x") / r).alias("_cx"), F.floor(F.col("y") / r).alias("_cy"))
-    c = mercator_points(crashes, "collision_id").select(
-        "collision_id", "x", "y",
-        F.floor(F.col("x") / r).alias("_cx"), F.floor(F.col("y") / r).alias("_cy"))
+    c = located_points(crashes).select(
+        "collision_id", *carry, mercator_x("longitude").alias("x"), mercator_y("latitude").alias("y"))
+    c = c.select("collision_id", *carry, "x", "y",
+                 F.floor(F.col("x") / r).alias("_cx"), F.floor(F.col("y") / r).alias("_cy"))
     pairs = _hash_join_cells(c, _neighbour_cells(s, "_cx", "_cy"), max_broadcast_rows)
     dx, dy = F.col("x") - F.col("sx"), F.col("y") - F.col("sy")
     d2 = dx * dx + dy * dy
     return (pairs.where(d2 < F.lit(r * r))
-            .select("station_id", "collision_id", F.sqrt(d2).alias("distance_m")))
+            .select("station_id", "collision_id", F.sqrt(d2).alias("distance_m"), *carry))
 
 
 def max_abs_latitude(*frames: tuple[DataFrame, str]) -> float:

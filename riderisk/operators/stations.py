@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riderisk.operators.quantiles import exact_median
+from riderisk.operators.quantiles import exact_medians
 from riderisk.operators.trips import located_start
 
 
@@ -29,9 +29,8 @@ def stations_by_id(trips: DataFrame) -> DataFrame:
     named = located.groupBy("station_id").agg(
         F.min_by("name", F.struct("ride_id", F.col("name").isNull(), "name")).alias("name"),
         F.count(F.lit(1)).alias("rides"))
-    lat = exact_median(located, ["station_id"], "start_lat", "latitude")
-    lng = exact_median(located, ["station_id"], "start_lng", "longitude")
-    return (named.join(lat, "station_id", "left").join(lng, "station_id", "left")
+    medians = exact_medians(located, ["station_id"], {"latitude": "start_lat", "longitude": "start_lng"})
+    return (named.join(medians, "station_id", "left")
             .select("station_id", "name", "latitude", "longitude", "rides"))
 
 

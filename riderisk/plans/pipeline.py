@@ -85,11 +85,12 @@ def score_stations(trips: DataFrame, clean: DataFrame, radius: float = S.DEFAULT
     catalog = station_catalog_from(trips)
     points = ST.station_points(catalog)
     scoring = scoring_points(clean)
-    pairs = S.mercator_radius_pairs(points, scoring, radius)
+    pairs = S.mercator_radius_pairs(points, scoring, radius,
+                                    carry=["is_bike", "cyclist_injuries", "persons_injured"])
     exposure = stash(R.station_exposure(points, pairs, scoring))
-    local = stash(R.local_risk_scores(exposure))
+    local = R.local_risk_scores(exposure)
     ends = R.trip_end_local_risk(T.destination_trips(trips), local)
-    dest = stash(R.destination_risk(local, ends))
+    dest = R.destination_risk(local, ends)
     table = stash(R.station_risk_table(catalog, exposure, dest))
     return StationScores(catalog, exposure, local, dest, table)
 

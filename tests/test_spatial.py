@@ -83,3 +83,29 @@ def test_hotspot_counts_sum_to_points(spark):
     c = spark.createDataFrame(crashes, "collision_id long, latitude double, longitude double")
     pts = mercator_points(c, "collision_id")
     assert hotspot_grid(pts).groupBy().sum("crashes").first()[0] == pts.count()
+
+
+def test_labels_long_and_short_rides(spark):
+    """Made-up rides near one crash: short, multi-day, outside the window, end point only."""
+    from pyspark.sql import functions as F
+    from riderisk.operators.labels import accident_proximal_labels
+    crashes = spark.createDataFrame(
+        [(1, "2025-03-10 12:00:00", 40.75, -73.99), (2, "2025-03-10 12:10:00", 40.7501, -73.9901)],
+        "collision_id long, crash_dt string, latitude double, longitude double"
+    ).withColumn("crash_dt", F.col("crash_dt").cast("timestamp_ntz"))
+    rides = spark.createDataFrame([
+        ("near", "2025-03-10 11:40:00", "2025-03-10 11:50:00", 40.7501, -73.9900, 40.80, -73.90),
+        ("near", "2025-03-10 11:40:00", "2025-03-10 11:50:00", 40.7501, -73.9900, 40.80, -73.90),
+        ("long", "2025-03-01 00:00:00", "2025-03-20 00:00:00", 40.7502, -73.9902, None, None),
+        ("late", "2025-03-10 13:00:00", "2025-03-10 13:10:00", 40.7500, -73.9900, 40.75, -73.99),
+        ("far", "2025-03-10 11:50:00", "2025-03-10 12:05:00", 40.7600, -73.9900, 40.77, -73.99),
+        ("endpt", "2025-03-10 11:20:00", "2025-03-10 11:35:00", 40.7000, -73.9000, 40.7500, -73.9899),
+        ("backwards", "2025-03-10 12:20:00", "2025-03-10 12:00:00", 40.75, -73.99, 40.75, -73.99),
+    ], "ride_id string, started_at string, ended_at string, start_lat double, start_lng double, "
+       "end_lat double, end_lng double")
+    rides = (rides.withColumn("started_at", F.col("started_at").cast("timestamp_ntz"))
+             .withColumn("ended_at", F.col("ended_at").cast("timestamp_ntz")))
+    got = sorted((r.ride_id, r.accident_proximal, r.near_crashes)
+                 for r in accident_proximal_labels(rides, crashes).collect())
+    assert got == [("endpt", 1, 1), ("far", 0, 0), ("late", 0, 0), ("long", 1, 2),
+                   ("near", 1, 2), ("near", 1, 2)]
