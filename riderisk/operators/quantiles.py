@@ -15,6 +15,12 @@ holds a large share of all rows. Here the work is spread instead:
 
 The tagged table is checkpointed to the shared checkpoint folder so the partition
 numbers stay fixed between the two places that read them.
+
+When the largest group has at most ``MAX_GROUP_VALUES`` distinct values (estimated
+per group with HyperLogLog, not assumed), steps 2-4 collapse into one window over each
+group's (value, count) rows: a task then holds about that many small rows, and the
+window spills to disk if the estimate runs low. Both
+paths use the same rank formulas, so they return identical values.
 """
 
 from __future__ import annotations
@@ -30,6 +36,9 @@ LINEAR = "linear"      # v[lo] + (p(n-1) - lo) * (v[hi] - v[lo])
 MIDPOINT = "midpoint"  # (v[lo] + v[hi]) / 2; the median as the mean of the two middle values
 NEAREST = "nearest"    # v[floor(p(n-1) + 0.5)]
 
+# Largest number of distinct values per group handled by a single window task.
+MAX_GROUP_VALUES = 200_000
+
 
 def _rank_bounds(p: float, n: Column, method: str) -> tuple[Column, Column]:
     pos = F.lit(float(p)) * (n - 1).cast("double")
@@ -40,7 +49,8 @@ def _rank_bounds(p: float, n: Column, method: str) -> tuple[Column, Column]:
 
 
 def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                      method: str = LINEAR, count_name: str | None = None) -> DataFrame:
+                      method: str = LINEAR, count_name: str | None = None,
+                      max_group_values: int = MAX_GROUP_VALUES) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys`` (nulls in keys form groups).
 
     Returns one row per group with at least one non-null value: the keys, an optional
@@ -56,6 +66,13 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     freq = (df.where(F.col(value).isNotNull())
             .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
+    # Distinct values per group, estimated from map-side HyperLogLog sketches (2% error),
+    # so the check costs no shuffle of the values themselves.
+    widest = (df.where(F.col(value).isNotNull()).groupBy(*keys)
+              .agg(F.approx_count_distinct(value, 0.02).alias("_d"))
+              .agg(F.max("_d")).first()[0] or 0)
+    if widest <= max_group_values:
+        return _bounded_groups(freq, keys, value, probs, method, count_name, whole)
     ranged = freq.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys],
                                      F.col(value).asc())
     slice_w = (Window.partitionBy("_pid", *keys).orderBy(value)
@@ -99,6 +116,10 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     joined = per_key.join(totals, reduce(lambda a, b: a & b, [
         F.col(k).eqNullSafe(F.col(f"_k{j}")) for j, k in enumerate(keys)]), "inner")
 
+    return joined.select(*_outputs(keys, probs, method, count_name, whole))
+
+
+def _outputs(keys, probs, method, count_name, whole) -> list[Column]:
     out = [] if whole else [F.col(k) for k in keys]
     if count_name:
         out.append(F.col("_n").alias(count_name))
@@ -112,7 +133,25 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
             pos = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
             q = lo_v + (pos - F.floor(pos)) * (hi_v - lo_v)
         out.append(q.cast("double").alias(name))
-    return joined.select(*out)
+    return out
+
+
+def _bounded_groups(freq: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                    method: str, count_name: str | None, whole: bool) -> DataFrame:
+    """Running counts per group with one window (every group has a checked, bounded size)."""
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                   Window.currentRow)
+    tagged = (freq.withColumn("_cum", F.sum("_cnt").over(running))
+              .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*keys))))
+    start = F.col("_cum") - F.col("_cnt")
+    picks = []
+    for i, p in enumerate(probs.values()):
+        lo, hi = _rank_bounds(p, F.col("_n"), method)
+        for side, rank in (("lo", lo), ("hi", hi)):
+            hit = (rank >= start) & (rank < F.col("_cum"))
+            picks.append(F.max(F.when(hit, F.col(value))).alias(f"_q{i}_{side}"))
+    per_key = tagged.groupBy(*keys).agg(F.max("_n").alias("_n"), *picks)
+    return per_key.select(*_outputs(keys, probs, method, count_name, whole))
 
 
 def stacked(df: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:

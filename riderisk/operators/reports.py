@@ -52,6 +52,12 @@ def step_funnel(df: DataFrame, steps: list[tuple[str, Column]]) -> DataFrame:
 
 # ---- simple profiles ---------------------------------------------------------------------------
 
+def ordered_report(df: DataFrame, keys: list[str], n: int | None = None) -> DataFrame:
+    """Rows in ascending key order (nulls first), optionally only the first ``n`` as a preview."""
+    ordered = df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+    return ordered.limit(n) if n is not None else ordered
+
+
 def count_by(df: DataFrame, cols: list[Column | str], name: str) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
 

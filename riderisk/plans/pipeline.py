@@ -80,13 +80,23 @@ class StationScores:
     station_risk: DataFrame
 
 
-def score_stations(trips: DataFrame, clean: DataFrame, radius: float = S.DEFAULT_RADIUS) -> StationScores:
-    """Catalog, exposure, local score, destination blend and the station risk table."""
+def score_stations(trips: DataFrame, clean: DataFrame, radius: float = S.DEFAULT_RADIUS,
+                   metric: str = "mercator") -> StationScores:
+    """Catalog, exposure, local score, destination blend and the station risk table.
+
+    ``metric`` chooses the radius test: ``"mercator"`` map units (the default) or
+    ``"ground"`` great-circle metres.
+    """
     catalog = station_catalog_from(trips)
     points = ST.station_points(catalog)
     scoring = scoring_points(clean)
-    pairs = S.mercator_radius_pairs(points, scoring, radius,
-                                    carry=["is_bike", "cyclist_injuries", "persons_injured"])
+    if metric == "ground":
+        pairs = S.ground_radius_pairs(points, scoring, radius)
+    elif metric == "mercator":
+        pairs = S.mercator_radius_pairs(points, scoring, radius,
+                                        carry=["is_bike", "cyclist_injuries", "persons_injured"])
+    else:
+        raise ValueError(f"unknown metric {metric!r}; use 'mercator' or 'ground'")
     exposure = stash(R.station_exposure(points, pairs, scoring))
     local = R.local_risk_scores(exposure)
     ends = R.trip_end_local_risk(T.destination_trips(trips), local)

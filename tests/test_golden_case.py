@@ -137,3 +137,11 @@ def test_business_case_formulas(spark):
     assert r.combined_ratio == pytest.approx(0.5821, abs=5e-5)
     assert r.net == pytest.approx(190_785.46, abs=0.01)
     assert r.margin == pytest.approx(0.2179, abs=5e-5)
+
+
+def test_ground_metric_adds_the_far_crash(spark, folder):
+    from riderisk.plans import pipeline as PL
+    from riderisk.sources.tables import read_trips
+    scores = PL.score_stations(read_trips(spark, folder), PL.clean_crashes(spark, folder), metric="ground")
+    exposure = {r.station_id: r.accident_count for r in scores.exposure.collect()}
+    assert exposure["10.10"] == 4

@@ -42,7 +42,8 @@ def skewed(spark):
 def test_grouped_quantiles_match(spark, skewed, method):
     df = spark.createDataFrame(skewed, "k string, v double")
     probs = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-    got = {r.k: r for r in grouped_quantiles(df, ["k"], "v", probs, method, "n").collect()}
+    got = {r.k: r for r in grouped_quantiles(df, ["k"], "v", probs, method, "n",
+                                             max_group_values=0).collect()}
     groups = {}
     for k, v in skewed:
         if v is not None:
@@ -68,3 +69,13 @@ def test_whole_table_median(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     got = grouped_quantiles(df, [], "v", {"m": 0.5}, MIDPOINT).first().m
     assert got == float(np.median(vals))
+
+
+@pytest.mark.parametrize("method", [LINEAR, MIDPOINT, NEAREST])
+def test_bounded_and_distributed_paths_agree(spark, skewed, method):
+    df = spark.createDataFrame(skewed, "k string, v double")
+    probs = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
+    small = {r.k: tuple(r) for r in grouped_quantiles(df, ["k"], "v", probs, method, "n").collect()}
+    spread = {r.k: tuple(r) for r in grouped_quantiles(df, ["k"], "v", probs, method, "n",
+                                                       max_group_values=0).collect()}
+    assert small == spread
