@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.functions import ground_cell_degrees, haversine_km, mercator_x, mercator_y
-from riderisk.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
+from riderisk.operators.joins import MAX_BROADCAST_ROWS, join_small
 
 # Default radius of the station buffer, in web-Mercator map units (or ground metres).
 DEFAULT_RADIUS = 250.0
@@ -45,10 +45,13 @@ def _neighbour_cells(df: DataFrame, cx: str, cy: str) -> DataFrame:
             .drop("_dx", "_dy"))
 
 
+# Salt values of the cell join when the station cells exceed the broadcast bound.
+CELL_SALT_BUCKETS = 8
+
+
 def _hash_join_cells(points: DataFrame, sites: DataFrame, max_rows: int) -> DataFrame:
-    if fits_broadcast(sites, max_rows):
-        return points.join(F.broadcast(sites), ["_cx", "_cy"], "inner")
-    return points.join(sites, ["_cx", "_cy"], "inner")
+    """Broadcast the station cells when proven small, else a salted join (dense cells spread)."""
+    return join_small(points, sites, ["_cx", "_cy"], "inner", max_rows, CELL_SALT_BUCKETS)
 
 
 def mercator_radius_pairs(stations: DataFrame, crashes: DataFrame, radius: float = DEFAULT_RADIUS,

@@ -109,3 +109,12 @@ def test_labels_long_and_short_rides(spark):
                  for r in accident_proximal_labels(rides, crashes).collect())
     assert got == [("endpt", 1, 1), ("far", 0, 0), ("late", 0, 0), ("long", 1, 2),
                    ("near", 1, 2), ("near", 1, 2)]
+
+
+def test_salted_cell_join_equals_broadcast(spark):
+    stations, crashes = _points(40.73)
+    s = spark.createDataFrame(stations, "station_id string, latitude double, longitude double")
+    c = spark.createDataFrame(crashes, "collision_id long, latitude double, longitude double")
+    broadcast = {tuple(r) for r in mercator_radius_pairs(s, c).collect()}
+    salted = {tuple(r) for r in mercator_radius_pairs(s, c, max_broadcast_rows=0).collect()}
+    assert salted == broadcast
