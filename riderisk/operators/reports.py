@@ -336,12 +336,14 @@ PORTFOLIO_DEFAULTS = {
 }
 
 
-def portfolio_inputs(priced: DataFrame, months: Column | None = None) -> DataFrame:
-    """One row of volumes from priced rides: trips by rider type, mean premium, months covered.
+def portfolio_inputs(priced: DataFrame, months: Column | None = None,
+                     by: list[str] | None = None) -> DataFrame:
+    """Volumes from priced rides: trips by rider type, mean premium, months covered.
 
-    ``months`` defaults to the number of distinct monthly archives among the rides.
+    One row, or one row per ``by`` group. ``months`` defaults to the number of distinct
+    monthly archives among the rides.
     """
-    return priced.agg(
+    return priced.groupBy(*(by or [])).agg(
         F.count(F.lit(1)).alias("priced_trips"),
         F.count_if(F.col("member_casual") == "casual").alias("casual_trips"),
         F.count_if(F.col("member_casual") == "member").alias("member_trips"),
@@ -378,3 +380,28 @@ def portfolio_economics(priced: DataFrame, months: Column | None = None,
     """One-row business case from priced rides (annual losses over the priced, part-year rides)."""
     return business_case(portfolio_inputs(priced, months), assumptions)
 
+
+
+def station_premium_monitor(priced: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Per start station: priced rides, casual share, mean and total premium, mean ride score.
+
+    The per-station sums are partial aggregates (the busiest station costs one row per
+    task); the station-sized tier table is joined afterwards.
+    """
+    from riderisk.operators.joins import join_small
+    per_station = priced.groupBy(F.col("start_station_id").alias("station_id")).agg(
+        F.count(F.lit(1)).alias("priced_trips"),
+        F.avg(F.when(F.col("member_casual").isNotNull(),
+                     (F.col("member_casual") == "casual").cast("double"))).alias("casual_share"),
+        F.avg("premium_usd").alias("avg_premium"),
+        F.sum("premium_usd").alias("total_premium"),
+        F.avg("trip_risk_score").alias("avg_trip_risk_score"))
+    joined = join_small(per_station, tiers.select("station_id", "risk_score", "tier"), "station_id", "left")
+    return joined.select("station_id", "tier", "risk_score", "priced_trips", "casual_share",
+                         "avg_premium", "total_premium", "avg_trip_risk_score")
+
+
+def monthly_business_case(priced: DataFrame, assumptions: dict[str, float] | None = None) -> DataFrame:
+    """The business case of each monthly archive on its own, annualised from one month."""
+    inputs = portfolio_inputs(priced, F.lit(1).cast("bigint"), by=["source_archive"])
+    return business_case(inputs, assumptions)

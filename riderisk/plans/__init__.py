@@ -96,6 +96,8 @@ JOBS = {
     "premium_density_by_rider": _pj.premium_density_by_rider,
     "trip_score_density_by_rider": _pj.trip_score_density_by_rider,
     "quote_with_saved_factors": _pj.quote_with_saved_factors,
+    "station_premium_monitor": _pj.station_premium_monitor,
+    "monthly_business_case": _pj.monthly_business_case,
     # labels
     "accident_proximal_labels": _lj.accident_proximal_labels,
     "accident_proximal_classifier": _lj.accident_proximal_classifier,

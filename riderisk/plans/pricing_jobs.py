@@ -173,3 +173,15 @@ def quote_with_saved_factors(spark: SparkSession, folder: str, factors_dir: str
     rides = T.parse_trip_times(T.pricing_trips(quote_trips, saved.station_risk.select("station_id")))
     quoted = PL.apply_factors(rides, saved, strict_rider=True).select(*P.PRICED_COLUMNS)
     return PL.save_table(quoted, out or scratch_path(spark, "quotes"))
+
+
+def station_premium_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per start station: priced rides, casual share, premiums and tier, to watch where cover sells."""
+    m = PL.priced_model(spark, folder)
+    tiers = PL.stash(RP.station_risk_tiers(m.scores.station_risk))
+    return RP.station_premium_monitor(m.priced, tiers)
+
+
+def monthly_business_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio economics per monthly archive, each annualised from its own month."""
+    return RP.monthly_business_case(_priced(spark, folder))

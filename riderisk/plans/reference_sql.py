@@ -642,3 +642,30 @@ near AS (
 SELECT lr.ride_id, CAST(coalesce(near.n, 0) > 0 AS INTEGER) AS accident_proximal,
   CAST(coalesce(near.n, 0) AS BIGINT) AS near_crashes
 FROM lr LEFT JOIN near ON lr.rid = near.rid""")
+
+STATION_PREMIUM_MONITOR_SQL = _q("""SELECT p.start_station_id AS station_id, t.tier, t.risk_score,
+  count(*) AS priced_trips,
+  avg(CASE WHEN p.member_casual IS NULL THEN NULL WHEN p.member_casual = 'casual' THEN 1.0::DOUBLE
+           ELSE 0.0::DOUBLE END) AS casual_share,
+  avg(p.premium_usd) AS avg_premium, sum(p.premium_usd) AS total_premium,
+  avg(p.trip_risk_score) AS avg_trip_risk_score
+FROM priced p LEFT JOIN tiers2 t ON p.start_station_id = t.station_id
+GROUP BY p.start_station_id, t.tier, t.risk_score""")
+
+MONTHLY_BUSINESS_CASE_SQL = _q("""
+, b AS (SELECT source_archive, count(*) AS priced_trips,
+    count(*) FILTER (WHERE member_casual = 'casual') AS casual_trips,
+    count(*) FILTER (WHERE member_casual = 'member') AS member_trips, avg(premium_usd) AS mean_premium,
+    1 AS months FROM priced GROUP BY source_archive),
+c AS (SELECT *, 6700.0::DOUBLE * 0.10::DOUBLE * 0.50::DOUBLE * 5000.0::DOUBLE AS total_losses FROM b),
+d AS (SELECT *, total_losses / priced_trips AS expected_loss_per_trip FROM c),
+e AS (SELECT *, expected_loss_per_trip / mean_premium AS implied_loss_ratio,
+    casual_trips::DOUBLE / priced_trips AS casual_share,
+    (casual_trips * 0.30::DOUBLE + member_trips * 0.10::DOUBLE) * 12.0::DOUBLE / months AS annual_insured FROM d),
+f AS (SELECT *, annual_insured * mean_premium AS gwp, annual_insured * expected_loss_per_trip AS claims FROM e),
+g AS (SELECT *, gwp * 0.10::DOUBLE + 200000.0::DOUBLE AS expenses, gwp * 0.20::DOUBLE AS partner_fee FROM f),
+h AS (SELECT *, gwp - claims - expenses - partner_fee AS net FROM g)
+SELECT source_archive, priced_trips, casual_trips, member_trips, mean_premium, total_losses,
+  expected_loss_per_trip, implied_loss_ratio, casual_share, annual_insured, gwp, claims, expenses,
+  partner_fee, net, claims / gwp AS loss_ratio, (claims + expenses) / gwp AS combined_ratio,
+  net / gwp AS margin FROM h""")
