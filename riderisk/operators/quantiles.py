@@ -50,11 +50,14 @@ def _rank_bounds(p: float, n: Column, method: str) -> tuple[Column, Column]:
 
 def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
                       method: str = LINEAR, count_name: str | None = None,
-                      max_group_values: int = MAX_GROUP_VALUES) -> DataFrame:
+                      max_group_values: int = MAX_GROUP_VALUES,
+                      widest_group: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys`` (nulls in keys form groups).
 
     Returns one row per group with at least one non-null value: the keys, an optional
-    count of non-null values, and one column per entry of ``probs``.
+    count of non-null values, and one column per entry of ``probs``. ``widest_group``
+    is a caller's estimate of the most distinct values in one group (from an aggregate
+    it computes anyway); without it the estimate is made here.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -66,11 +69,13 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     freq = (df.where(F.col(value).isNotNull())
             .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
-    # Distinct values per group, estimated from map-side HyperLogLog sketches (2% error),
-    # so the check costs no shuffle of the values themselves.
-    widest = (df.where(F.col(value).isNotNull()).groupBy(*keys)
-              .agg(F.approx_count_distinct(value, 0.02).alias("_d"))
-              .agg(F.max("_d")).first()[0] or 0)
+    # Distinct values per group, estimated from map-side HyperLogLog sketches (about 5%
+    # error), so the check costs no shuffle of the values themselves.
+    widest = widest_group
+    if widest is None:
+        widest = (df.where(F.col(value).isNotNull()).groupBy(*keys)
+                  .agg(F.approx_count_distinct(value).alias("_d"))
+                  .agg(F.max("_d")).first()[0] or 0)
     if widest <= max_group_values:
         return _bounded_groups(freq, keys, value, probs, method, count_name, whole)
     ranged = freq.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys],
@@ -161,13 +166,15 @@ def stacked(df: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame
     return df.select(*keys, F.explode(pairs).alias("_m")).select(*keys, "_m._measure", "_m._value")
 
 
-def exact_medians(df: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
+def exact_medians(df: DataFrame, keys: list[str], values: dict[str, str],
+                  widest_group: int | None = None) -> DataFrame:
     """Exact medians of several columns per group in one distributed pass.
 
     ``values`` maps an output name to an input column; the columns are stacked so a
     single range partitioning serves all of them, then pivoted back to one row per group.
     """
-    med = exact_median(stacked(df, keys, values), keys + ["_measure"], "_value", "_median")
+    med = grouped_quantiles(stacked(df, keys, values), keys + ["_measure"], "_value",
+                            {"_median": 0.5}, MIDPOINT, widest_group=widest_group)
     return med.groupBy(*keys).agg(*[F.max(F.when(F.col("_measure") == name, F.col("_median")))
                                     .alias(name) for name in values])
 

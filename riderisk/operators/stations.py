@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.operators.quantiles import exact_medians
+
+
+def _stash_station_aggregate(df: DataFrame) -> DataFrame:
+    """Materialize the per-station aggregate, which is read twice (size check and result)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 from riderisk.operators.trips import located_start
+from riderisk.session import checkpoint_root
 
 
 def stations_by_id(trips: DataFrame) -> DataFrame:
@@ -26,10 +33,14 @@ def stations_by_id(trips: DataFrame) -> DataFrame:
     located = trips.where(located_start()).select(
         F.col("start_station_id").alias("station_id"), "ride_id",
         F.col("start_station_name").alias("name"), "start_lat", "start_lng")
-    named = located.groupBy("station_id").agg(
+    named = _stash_station_aggregate(located.groupBy("station_id").agg(
         F.min_by("name", F.struct("ride_id", F.col("name").isNull(), "name")).alias("name"),
-        F.count(F.lit(1)).alias("rides"))
-    medians = exact_medians(located, ["station_id"], {"latitude": "start_lat", "longitude": "start_lng"})
+        F.count(F.lit(1)).alias("rides"),
+        F.greatest(F.approx_count_distinct("start_lat"), F.approx_count_distinct("start_lng"))
+        .alias("_distinct")))
+    widest = named.agg(F.max("_distinct")).first()[0] or 0
+    medians = exact_medians(located, ["station_id"], {"latitude": "start_lat", "longitude": "start_lng"},
+                            widest_group=int(widest))
     return (named.join(medians, "station_id", "left")
             .select("station_id", "name", "latitude", "longitude", "rides"))
 

@@ -129,7 +129,8 @@ def fit_factors(trips: DataFrame, clean: DataFrame, scores: StationScores | None
     scores = scores or score_stations(trips, clean)
     grid = stash(M.temporal_multiplier_grid(C.bike_crashes(clean)))
     rides = pricing_population(trips, scores.catalog)
-    rider = stash(M.rider_multipliers(M.median_trip_durations(rides)))
+    medians = stash(M.median_trip_durations(rides))
+    rider = stash(M.rider_multipliers(medians))
     raw = P.raw_risk(rides, scores.station_risk, grid, rider)
     bounds = stash(P.raw_risk_bounds(raw))
     return PricingFactors(scores.station_risk, grid, rider, bounds)
