@@ -7,10 +7,8 @@ Each job takes a Spark session and a folder holding ``crashes.parquet`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riderisk.operators import crashes as C
-from riderisk.operators import multipliers as M
 from riderisk.operators import reports as RP
 from riderisk.operators import spatial as S
 from riderisk.plans import pipeline as PL
