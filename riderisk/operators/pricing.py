@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.functions import clip, min_max_scaled, round_half_up_cents
-from riderisk.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, join_small, with_scalars
+from riderisk.operators.joins import MAX_BROADCAST_ROWS, join_small, with_scalars
 from riderisk.operators.trips import add_time_keys
 
 # Premium parameters in dollars: the base premium and the range added at score 1.
 BASE_PREMIUM = 0.50
 RISK_RANGE = 1.50
 
+# Join key standing for a null rider type (a control character no exported text holds).
+_NULL_RIDER = "\u0000"
+
 PRICED_COLUMNS = [
     "ride_id", "start_station_id", "member_casual", "hour_of_day", "day_of_week",
     "start_station_risk_score", "temporal_multiplier", "rider_multiplier", "trip_risk_raw",
@@ -60,19 +63,23 @@ def attach_rider(rides: DataFrame, rider: DataFrame, strict: bool = False,
                  max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Rider-type multiplier, matching a null rider type to the null group.
 
-    With ``strict`` a rider type that has no fitted multiplier fails the job.
+    The join key maps null to a marker that no rider type text holds, so the lookup is
+    an equi-join (broadcast after its size check, salted beyond it: a handful of rider
+    types share all rides). With ``strict`` a rider type that has no fitted multiplier
+    fails the job.
     """
-    r = rider.select(F.col("member_casual").alias("_mc"),
-                     F.col("rider_multiplier").alias("_rm"), F.lit(True).alias("_seen"))
-    cond = rides["member_casual"].eqNullSafe(r["_mc"])
-    small = F.broadcast(r) if fits_broadcast(r, max_rows) else r
-    joined = rides.join(small, cond, "left")
+    def key(col):
+        return F.coalesce(F.col(col), F.lit(_NULL_RIDER))
+
+    r = rider.select(key("member_casual").alias("_mck"), F.col("rider_multiplier").alias("_rm"),
+                     F.lit(True).alias("_seen"))
+    joined = join_small(rides.withColumn("_mck", key("member_casual")), r, "_mck", "left", max_rows)
     mult = F.col("_rm")
     if strict:
         mult = F.when(F.col("_seen").isNull(), F.raise_error(F.concat(
             F.lit("no fitted rider multiplier for rider type "),
             F.coalesce(F.col("member_casual"), F.lit("NULL"))))).otherwise(F.col("_rm"))
-    return joined.withColumn("rider_multiplier", mult.cast("double")).drop("_mc", "_rm", "_seen")
+    return joined.withColumn("rider_multiplier", mult.cast("double")).drop("_mck", "_rm", "_seen")
 
 
 def raw_risk(rides: DataFrame, station_risk: DataFrame, grid: DataFrame, rider: DataFrame,
