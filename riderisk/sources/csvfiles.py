@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from riderisk.sources.tables import CRASH_COLUMNS, VEHICLE_COLUMNS
 
+# Null marker for the CSV reader: a control character that exported text never holds,
+# so an unquoted empty field reads as null and a quoted empty string stays "".
+NULL_MARKER = "\u0000"
+
 # Header of each collision-export column we use, and its column name here.
 CRASH_HEADERS = {
     "COLLISION_ID": "collision_id",
@@ -45,10 +49,8 @@ def read_header_csv(spark: SparkSession, path: str, headers: dict[str, str],
     Files are split across tasks; ``multi_line`` allows quoted line breaks but reads
     each file in one task, so it is off unless an export needs it.
     """
-    # Unquoted empty fields become null through a sentinel null marker, while a quoted
-    # empty string stays an empty string (with the default marker both would be null).
     raw = (spark.read.option("header", "true").option("inferSchema", "false")
-           .option("nullValue", "\u0000").option("emptyValue", "")
+           .option("nullValue", NULL_MARKER).option("emptyValue", "")
            .option("mode", "PERMISSIVE").option("multiLine", str(multi_line).lower()).option("escape", '"')
            .csv(path))
     present = set(raw.columns)
@@ -69,3 +71,31 @@ def read_crash_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_vehicle_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_header_csv(spark, path, VEHICLE_HEADERS, VEHICLE_COLUMNS)
+
+
+def read_trip_csv(spark: SparkSession, path: str, archive: str | None = None,
+                  multi_line: bool = False) -> DataFrame:
+    """Ride CSV files already extracted from their archives, read by header name.
+
+    ``source_member`` is each row's file name (from the file metadata column) and
+    ``source_archive`` the given archive name, if any. Values are typed as in the
+    archive ingest: numbers with ``try_cast``, everything else as text.
+    """
+    from riderisk.sources.tables import TRIP_COLUMNS
+    raw = (spark.read.option("header", "true").option("inferSchema", "false")
+           .option("nullValue", NULL_MARKER).option("emptyValue", "")
+           .option("mode", "PERMISSIVE").option("multiLine", str(multi_line).lower())
+           .option("escape", '"').csv(path))
+    present = set(raw.columns)
+    cols = []
+    for name, dtype in TRIP_COLUMNS.items():
+        if name == "source_member":
+            cols.append(F.col("_metadata.file_name").alias(name))
+        elif name == "source_archive":
+            cols.append(F.lit(archive).cast("string").alias(name))
+        elif name in present:
+            col = F.col(f"`{name}`")
+            cols.append((col if dtype == "string" else F.trim(col).try_cast(dtype)).alias(name))
+        else:
+            cols.append(F.lit(None).cast(dtype).alias(name))
+    return raw.select(*cols)

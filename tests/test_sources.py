@@ -56,3 +56,17 @@ def test_archives_fail_without_match(spark):
     folder = tempfile.mkdtemp(prefix="riderisk-zip-")
     with pytest.raises(FileNotFoundError):
         read_trip_archives(spark, f"{folder}/*.zip")
+
+
+def test_extracted_trip_csv(spark):
+    from riderisk.sources.csvfiles import read_trip_csv
+    folder = tempfile.mkdtemp(prefix="riderisk-tripcsv-")
+    # Made-up rides in two extracted members, columns in another order.
+    with open(os.path.join(folder, "202503-tripdata_1.csv"), "w") as fh:
+        fh.write("member_casual,ride_id,start_lat,started_at\nmember,A,40.7,2025-03-01 08:00:00\n")
+    with open(os.path.join(folder, "202503-tripdata_2.csv"), "w") as fh:
+        fh.write('member_casual,ride_id,start_lat,started_at\n"",B,x,2025-03-02 09:00:00\n')
+    rows = {r.ride_id: r for r in read_trip_csv(spark, folder, "202503-tripdata.zip").collect()}
+    assert rows["A"].start_lat == 40.7 and rows["A"].source_member == "202503-tripdata_1.csv"
+    assert rows["B"].start_lat is None and rows["B"].member_casual == ""
+    assert {r.source_archive for r in rows.values()} == {"202503-tripdata.zip"}
