@@ -167,9 +167,17 @@ def risk_thresholds(station_risk: DataFrame) -> DataFrame:
                         (F.col("above_p75") / F.col("stations")).alias("share_above"))
 
 
-def station_risk_tiers(station_risk: DataFrame) -> DataFrame:
-    """Low / medium / high tier at the blended-score P25 and P75 (a score equal to P75 is high)."""
-    q = _quartile_row(station_risk, "risk_score", {"_p25": 0.25, "_p75": 0.75})
+def station_risk_tiers(station_risk: DataFrame, low: float | None = None,
+                       high: float | None = None) -> DataFrame:
+    """Low / medium / high tier of the blended score (a score equal to the high cut is high).
+
+    The cuts are the blended-score P25 and P75 unless fixed ``low`` and ``high`` are given
+    (for example 0.33 and 0.66).
+    """
+    if low is not None and high is not None:
+        q = station_risk.sparkSession.createDataFrame([(float(low), float(high))], "_p25 double, _p75 double")
+    else:
+        q = _quartile_row(station_risk, "risk_score", {"_p25": 0.25, "_p75": 0.75})
     tier = (F.when(F.col("risk_score") < F.col("_p25"), F.lit("low"))
             .when(F.col("risk_score") < F.col("_p75"), F.lit("medium")).otherwise(F.lit("high")))
     color = F.create_map(*[F.lit(x) for kv in TIER_COLORS.items() for x in kv])

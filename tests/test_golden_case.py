@@ -145,3 +145,9 @@ def test_ground_metric_adds_the_far_crash(spark, folder):
     scores = PL.score_stations(read_trips(spark, folder), PL.clean_crashes(spark, folder), metric="ground")
     exposure = {r.station_id: r.accident_count for r in scores.exposure.collect()}
     assert exposure["10.10"] == 4
+
+
+def test_fixed_tier_thresholds(spark, folder):
+    tiers = {r.station_id: r.tier for r in
+             RP.station_risk_tiers(JOBS["station_risk_scores"](spark, folder), 0.33, 0.66).collect()}
+    assert tiers == {"10.10": "high", "20": "high", "JC3": "low"}
