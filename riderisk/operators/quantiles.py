@@ -30,7 +30,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riderisk.session import checkpoint_root
+from riderisk.session import checkpoint_root, materialize
 
 LINEAR = "linear"      # v[lo] + (p(n-1) - lo) * (v[hi] - v[lo])
 MIDPOINT = "midpoint"  # (v[lo] + v[hi]) / 2; the median as the mean of the two middle values
@@ -83,8 +83,8 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     slice_w = (Window.partitionBy("_pid", *keys).orderBy(value)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     tagged = (ranged.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_cum", F.sum("_cnt").over(slice_w))
-              .checkpoint(eager=True))
+              .withColumn("_cum", F.sum("_cnt").over(slice_w)))
+    tagged = materialize(tagged)
 
     key_w = Window.partitionBy(*keys)
     slices = (tagged.groupBy("_pid", *keys).agg(F.sum("_cnt").alias("_pcnt"))

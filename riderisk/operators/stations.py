@@ -15,13 +15,8 @@ from pyspark.sql import functions as F
 
 from riderisk.operators.quantiles import exact_medians
 
-
-def _stash_station_aggregate(df: DataFrame) -> DataFrame:
-    """Materialize the per-station aggregate, which is read twice (size check and result)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
 from riderisk.operators.trips import located_start
-from riderisk.session import checkpoint_root
+from riderisk.session import materialize
 
 
 def stations_by_id(trips: DataFrame) -> DataFrame:
@@ -33,7 +28,7 @@ def stations_by_id(trips: DataFrame) -> DataFrame:
     located = trips.where(located_start()).select(
         F.col("start_station_id").alias("station_id"), "ride_id",
         F.col("start_station_name").alias("name"), "start_lat", "start_lng")
-    named = _stash_station_aggregate(located.groupBy("station_id").agg(
+    named = materialize(located.groupBy("station_id").agg(
         F.min_by("name", F.struct("ride_id", F.col("name").isNull(), "name")).alias("name"),
         F.count(F.lit(1)).alias("rides"),
         F.greatest(F.approx_count_distinct("start_lat"), F.approx_count_distinct("start_lng"))

@@ -19,14 +19,13 @@ from riderisk.operators import risk as R
 from riderisk.operators import spatial as S
 from riderisk.operators import stations as ST
 from riderisk.operators import trips as T
-from riderisk.session import checkpoint_root
+from riderisk.session import materialize
 from riderisk.sources.tables import read_crashes, read_trips, read_vehicles
 
 
 def stash(df: DataFrame) -> DataFrame:
     """Materialize a small intermediate table in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -57,6 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Store a DataFrame in the shared checkpoint folder and return it read from there.
+
+    Used for small tables read by several later steps and for tables whose content must
+    not change between two reads; it also cuts the lineage a lost executor would replay.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/riderisk-{purpose}-{uuid.uuid4().hex}"
