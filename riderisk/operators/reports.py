@@ -360,26 +360,33 @@ def portfolio_inputs(priced: DataFrame, months: Column | None = None,
 
 
 def business_case(inputs: DataFrame, assumptions: dict[str, float] | None = None) -> DataFrame:
-    """Yearly written premium, claims, costs, ratios and net contribution from the volume row."""
+    """Yearly written premium, claims, costs, ratios and net contribution from the volume row.
+
+    Ratios over an empty ride set (no rides, no months, no premium) are null, not an error.
+    """
     a = dict(PORTFOLIO_DEFAULTS, **(assumptions or {}))
     L = F.lit
+
+    def div(num, den):
+        return F.try_divide(num.cast("double"), den.cast("double"))
+
     total_losses = L(a["city_bike_crashes"]) * L(a["trip_share"]) * L(a["claim_rate"]) * L(a["payout"])
     out = (inputs
            .withColumn("total_losses", total_losses)
-           .withColumn("expected_loss_per_trip", F.col("total_losses") / F.col("priced_trips"))
-           .withColumn("implied_loss_ratio", F.col("expected_loss_per_trip") / F.col("mean_premium"))
-           .withColumn("casual_share", F.col("casual_trips") / F.col("priced_trips"))
-           .withColumn("annual_insured", (F.col("casual_trips") * L(a["opt_in_casual"])
-                                          + F.col("member_trips") * L(a["opt_in_member"]))
-                       * L(12.0) / F.col("months"))
+           .withColumn("expected_loss_per_trip", div(F.col("total_losses"), F.col("priced_trips")))
+           .withColumn("implied_loss_ratio", div(F.col("expected_loss_per_trip"), F.col("mean_premium")))
+           .withColumn("casual_share", div(F.col("casual_trips"), F.col("priced_trips")))
+           .withColumn("annual_insured", div((F.col("casual_trips") * L(a["opt_in_casual"])
+                                              + F.col("member_trips") * L(a["opt_in_member"])) * L(12.0),
+                                             F.col("months")))
            .withColumn("gwp", F.col("annual_insured") * F.col("mean_premium"))
            .withColumn("claims", F.col("annual_insured") * F.col("expected_loss_per_trip"))
            .withColumn("expenses", F.col("gwp") * L(a["variable_admin"]) + L(a["fixed_admin"]))
            .withColumn("partner_fee", F.col("gwp") * L(a["revenue_share"]))
            .withColumn("net", F.col("gwp") - F.col("claims") - F.col("expenses") - F.col("partner_fee"))
-           .withColumn("loss_ratio", F.col("claims") / F.col("gwp"))
-           .withColumn("combined_ratio", (F.col("claims") + F.col("expenses")) / F.col("gwp"))
-           .withColumn("margin", F.col("net") / F.col("gwp")))
+           .withColumn("loss_ratio", div(F.col("claims"), F.col("gwp")))
+           .withColumn("combined_ratio", div(F.col("claims") + F.col("expenses"), F.col("gwp")))
+           .withColumn("margin", div(F.col("net"), F.col("gwp"))))
     return out.drop("months")
 
 

@@ -151,3 +151,10 @@ def test_fixed_tier_thresholds(spark, folder):
     tiers = {r.station_id: r.tier for r in
              RP.station_risk_tiers(JOBS["station_risk_scores"](spark, folder), 0.33, 0.66).collect()}
     assert tiers == {"10.10": "high", "20": "high", "JC3": "low"}
+
+
+def test_business_case_of_no_rides_is_null_not_an_error(spark):
+    inputs = spark.createDataFrame([(0, 0, 0, None, 0)], "priced_trips long, casual_trips long, "
+                                   "member_trips long, mean_premium double, months long")
+    r = RP.business_case(inputs).first()
+    assert r.expected_loss_per_trip is None and r.loss_ratio is None and r.annual_insured is None
