@@ -70,6 +70,7 @@ def _stream_members(batches):
             source = posixpath.basename(member)
             with _open(path) as handle, zipfile.ZipFile(handle) as zf, zf.open(member) as raw:
                 reader = pacsv.open_csv(raw, read_options=pacsv.ReadOptions(block_size=16 << 20),
+                                        parse_options=pacsv.ParseOptions(newlines_in_values=True),
                                         convert_options=convert)
                 for rb in reader:
                     n = rb.num_rows
