@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from riderisk.operators.joins import with_scalars
-from riderisk.operators.quantiles import exact_median
+from riderisk.operators.quantiles import MIDPOINT, quantiles_from_counts
 
 
 def week_cells(spark: SparkSession) -> DataFrame:
@@ -43,22 +43,33 @@ def temporal_multiplier_grid(bike: DataFrame) -> DataFrame:
     return grid.select("hour", "dow", "accident_count", mult.alias("temporal_multiplier"))
 
 
+def duration_counts(rides: DataFrame) -> DataFrame:
+    """Rides per (rider type, duration); durations are whole seconds, so this table is small."""
+    return (rides.where(F.col("duration_min").isNotNull())
+            .groupBy("member_casual", "duration_min").agg(F.count(F.lit(1)).alias("rides")))
+
+
 def median_trip_durations(rides: DataFrame) -> DataFrame:
-    """Exact median duration per rider type (null its own group) and one total row.
+    """Exact median duration per rider type (null its own group) and one total row."""
+    return median_durations_from_counts(duration_counts(rides))
+
+
+def median_durations_from_counts(counts: DataFrame) -> DataFrame:
+    """Medians from (member_casual, duration_min, rides) counts.
 
-    Each ride is counted under its rider type and under the total, so both medians come
-    from one pass of the distributed exact-median operator.
+    Each count is filed under its rider type and under the total, so both medians come
+    from one pass of the exact-quantile operator.
     """
-    tagged = (rides.where(F.col("duration_min").isNotNull())
-              .select(F.explode(F.array(
+    tagged = (counts.select(F.explode(F.array(
                   F.struct(F.col("member_casual").alias("mc"), F.lit(False).alias("tot")),
                   F.struct(F.lit(None).cast("string").alias("mc"), F.lit(True).alias("tot"))))
-                  .alias("_g"), "duration_min")
-              .select(F.col("_g.mc").alias("member_casual"), F.col("_g.tot").alias("is_total"),
-                      "duration_min"))
-    return exact_median(tagged, ["member_casual", "is_total"], "duration_min", "median_minutes",
-                        count_name="rides").select("member_casual", "is_total", "rides",
-                                                   "median_minutes")
+                  .alias("_g"), "duration_min", "rides")
+              .groupBy(F.col("_g.mc").alias("member_casual"), F.col("_g.tot").alias("is_total"),
+                       "duration_min")
+              .agg(F.sum("rides").alias("rides")))
+    return quantiles_from_counts(tagged, ["member_casual", "is_total"], "duration_min", "rides",
+                                 {"median_minutes": 0.5}, MIDPOINT, count_name="rides").select(
+        "member_casual", "is_total", "rides", "median_minutes")
 
 
 def rider_multipliers(medians: DataFrame) -> DataFrame:

@@ -94,6 +94,25 @@ def raw_risk(rides: DataFrame, station_risk: DataFrame, grid: DataFrame, rider:
         * F.col("rider_multiplier"))
 
 
+PRICING_CELL = ["start_station_id", "hour_of_day", "day_of_week", "member_casual"]
+
+
+def pricing_cells(rides: DataFrame) -> DataFrame:
+    """Rides per pricing cell (start station, hour, weekday, rider type): every ride in a
+    cell has the same three factors, so cell-level raw risks have the rides' min and max."""
+    return add_time_keys(rides).groupBy(*PRICING_CELL).agg(F.count(F.lit(1)).alias("rides"))
+
+
+def raw_risk_bounds_of_cells(cells: DataFrame, station_risk: DataFrame, grid: DataFrame,
+                             rider: DataFrame) -> DataFrame:
+    """Min and max raw risk over the pricing cells (equal to those over the rides)."""
+    with_station = attach_station_risk(cells, station_risk)
+    raw = attach_rider(attach_temporal(with_station, grid), rider).withColumn(
+        "trip_risk_raw", F.col("start_station_risk_score") * F.col("temporal_multiplier")
+        * F.col("rider_multiplier"))
+    return raw_risk_bounds(raw)
+
+
 def raw_risk_bounds(raw: DataFrame) -> DataFrame:
     """One row: min and max of the raw risk over the given rides."""
     return raw.agg(F.min("trip_risk_raw").alias("raw_min"), F.max("trip_risk_raw").alias("raw_max"))

@@ -66,18 +66,46 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     if whole:
         df = df.withColumn("_all", F.lit(0))
         keys = ["_all"]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     freq = (df.where(F.col(value).isNotNull())
             .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
-    # Distinct values per group, estimated from map-side HyperLogLog sketches (about 5%
-    # error), so the check costs no shuffle of the values themselves.
     widest = widest_group
     if widest is None:
+        # Distinct values per group, estimated from map-side HyperLogLog sketches (about 5%
+        # error), so the check costs no shuffle of the values themselves.
         widest = (df.where(F.col(value).isNotNull()).groupBy(*keys)
                   .agg(F.approx_count_distinct(value).alias("_d"))
                   .agg(F.max("_d")).first()[0] or 0)
-    if widest <= max_group_values:
+    return _quantiles_of_counts(freq, keys, value, probs, method, count_name, whole,
+                                widest <= max_group_values)
+
+
+def quantiles_from_counts(counts: DataFrame, keys: list[str], value: str, count_col: str,
+                          probs: dict[str, float], method: str = LINEAR,
+                          count_name: str | None = None,
+                          max_group_values: int = MAX_GROUP_VALUES) -> DataFrame:
+    """Exact quantiles from pre-counted values: one row per (keys, value) with its count.
+
+    Useful when the counts come out of an aggregation the caller runs anyway. The count
+    table is stored once, since it is read for the group-size check and for the result.
+    """
+    freq = materialize(counts.where(F.col(value).isNotNull() & (F.col(count_col) > 0))
+                       .select(*keys, value, F.col(count_col).cast("long").alias("_cnt")))
+    whole = not keys
+    if whole:
+        freq = freq.withColumn("_all", F.lit(0))
+        keys = ["_all"]
+    widest = freq.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    return _quantiles_of_counts(freq, keys, value, probs, method, count_name, whole,
+                                widest <= max_group_values)
+
+
+def _quantiles_of_counts(freq: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                         method: str, count_name: str | None, whole: bool,
+                         bounded: bool) -> DataFrame:
+    if bounded:
         return _bounded_groups(freq, keys, value, probs, method, count_name, whole)
+    spark = freq.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = freq.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys],
                                      F.col(value).asc())
     slice_w = (Window.partitionBy("_pid", *keys).orderBy(value)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from riderisk.operators import crashes as C
 from riderisk.operators import multipliers as M
 from riderisk.operators import pricing as P
@@ -124,14 +125,24 @@ def pricing_population(trips: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def fit_factors(trips: DataFrame, clean: DataFrame, scores: StationScores | None = None) -> PricingFactors:
-    """Fit the four pricing tables on ``trips`` (and the given clean crashes)."""
+    """Fit the four pricing tables on ``trips`` (and the given clean crashes).
+
+    The rides are read once for both ride-level fits: one aggregation with two grouping
+    sets yields the (rider type, duration) counts behind the medians and the ride counts
+    per pricing cell behind the raw-risk bounds.
+    """
     scores = scores or score_stations(trips, clean)
     grid = stash(M.temporal_multiplier_grid(C.bike_crashes(clean)))
-    rides = pricing_population(trips, scores.catalog)
-    medians = stash(M.median_trip_durations(rides))
+    rides = T.add_time_keys(pricing_population(trips, scores.catalog))
+    both = stash(rides.groupingSets(
+        [["member_casual", "duration_min"], P.PRICING_CELL],
+        "member_casual", "duration_min", *P.PRICING_CELL[:3]).agg(
+        F.count(F.lit(1)).alias("rides"), F.grouping("duration_min").alias("_cells")))
+    durations = both.where(F.col("_cells") == 0).select("member_casual", "duration_min", "rides")
+    cells = both.where(F.col("_cells") == 1).select(*P.PRICING_CELL, "rides")
+    medians = stash(M.median_durations_from_counts(durations))
     rider = stash(M.rider_multipliers(medians))
-    raw = P.raw_risk(rides, scores.station_risk, grid, rider)
-    bounds = stash(P.raw_risk_bounds(raw))
+    bounds = stash(P.raw_risk_bounds_of_cells(cells, scores.station_risk, grid, rider))
     return PricingFactors(scores.station_risk, grid, rider, bounds)
 
 
