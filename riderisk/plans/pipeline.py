@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
 from riderisk.operators import crashes as C
 from riderisk.operators import multipliers as M
 from riderisk.operators import pricing as P
@@ -190,10 +191,6 @@ def priced_trips(spark: SparkSession, folder: str) -> DataFrame:
     return priced_model(spark, folder).priced
 
 
-def risk_tiers(station_risk: DataFrame) -> DataFrame:
-    from riderisk.operators.reports import station_risk_tiers
-    return station_risk_tiers(station_risk)
-
 
 __all__ = [
     "PricedModel", "PricingFactors", "StationScores", "apply_factors", "bike_crashes",
