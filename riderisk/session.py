@@ -41,17 +41,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     The setting is read from the session (or the context, if a caller set it with
-    ``setCheckpointDir``). Jobs never fall back to a machine-local folder: without a
-    configured shared folder they stop with an error.
+    ``setCheckpointDir``). On a cluster, jobs never fall back to a machine-local folder:
+    without a configured shared folder they stop with an error. A single-machine
+    session (master ``local[...]``) gets a fresh temporary folder, since its one disk
+    is all the storage there is.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(HDFS, S3, a cluster file system) before running this job")
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(HDFS, S3, a cluster file system) before running this job")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="riderisk-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -20,8 +20,7 @@ def data_dir() -> str:
 def spark():
     session = build_session("local[4]", app_name="riderisk-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="riderisk-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riderisk-test-ckpt-"))
     yield session
     session.stop()
