@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riderisk.operators.joins import with_scalars
-from riderisk.operators.quantiles import LINEAR, NEAREST, exact_medians, grouped_quantiles, stacked
+from riderisk.operators.quantiles import (LINEAR, NEAREST, exact_medians, grouped_quantiles,
+                                          quantiles_from_counts, stacked)
 
 # Risk-tier colours for the map layer: low, medium, high.
 TIER_COLORS = {"low": "#2ecc71", "medium": "#f39c12", "high": "#e74c3c"}
@@ -251,13 +252,19 @@ def describe_nearest(df: DataFrame, col: str) -> DataFrame:
     stats = df.agg(F.count(col).alias("count"), F.count_if(F.col(col).isNull()).alias("null_count"),
                    F.avg(col).alias("mean"), F.stddev_samp(col).alias("std"),
                    F.min(col).alias("min"), F.max(col).alias("max"))
-    q = grouped_quantiles(df, [], col, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, NEAREST)
+    # Premiums take few distinct values (whole cents), so they are counted once and the
+    # quantiles read the small count table instead of the rides again.
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+    q = quantiles_from_counts(counts, [], col, "_rows", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, NEAREST)
     return with_scalars(stats, q).select(
         "count", "null_count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def quartiles_by(df: DataFrame, keys: list[str], col: str, count_name: str = "rides") -> DataFrame:
-    return grouped_quantiles(df, keys, col, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, LINEAR, count_name)
+    """Exact linear quartiles per group from one counting pass (ride scores repeat per pricing cell)."""
+    counts = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_rows"))
+    return quantiles_from_counts(counts, keys, col, "_rows", {"p25": 0.25, "p50": 0.5, "p75": 0.75},
+                                 LINEAR, count_name)
 
 
 def week_matrix(grid: DataFrame, hour: str, dow: str, value: str,
