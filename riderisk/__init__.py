@@ -10,7 +10,7 @@ into a per-ride accident-insurance price:
 * ``plans``     named jobs that read a folder of tables and return a result
 * ``streaming`` the same logic on Structured Streaming sources
 
-Every operator is lazy and returns a DataFrame; nothing is collected to the driver.
+Every operator is lazy and returns a DataFrame; nothing is collected to the Spark driver.
 """
 
 __all__ = ["__version__"]

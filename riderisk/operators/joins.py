@@ -61,7 +61,7 @@ def semi_join_small(big: DataFrame, keys: DataFrame, on, max_rows: int = MAX_BRO
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the fields of a one-row aggregate (bounds, totals, quantiles) as literal columns.
 
-    The aggregate is computed once and only its few values come back to the driver, so
+    The aggregate is computed once and only its few values come back to the Spark driver, so
     no join is planned; an empty aggregate gives nulls.
     """
     row = one_row.first()

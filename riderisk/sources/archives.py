@@ -3,7 +3,7 @@
 Only file paths travel through Spark: a listing task per archive reads the ZIP
 directory, then every CSV member becomes its own task that streams the member out
 of the archive as Arrow record batches. No archive is ever loaded whole into
-memory, the driver never touches the data, and parallelism is one task per member.
+memory, the Spark driver never touches the data, and parallelism is one task per member.
 Paths must be on storage every executor can read (HDFS, S3, a shared file system).
 
 Columns are picked by header name as text; typing (``try_cast``) and time parsing
