@@ -10,7 +10,8 @@ into a per-ride accident-insurance price:
 * ``plans``     named jobs that read a folder of tables and return a result
 * ``streaming`` the same logic on Structured Streaming sources
 
-Every operator is lazy and returns a DataFrame; nothing is collected to the Spark driver.
+Operators return DataFrames; only row counts (for broadcast size checks) and one-row
+aggregates (bounds, totals) ever reach the Spark driver, never table data.
 """
 
 __all__ = ["__version__"]
