@@ -669,3 +669,45 @@ SELECT source_archive, priced_trips, casual_trips, member_trips, mean_premium, t
   expected_loss_per_trip, implied_loss_ratio, casual_share, annual_insured, gwp, claims, expenses,
   partner_fee, net, claims / gwp AS loss_ratio, (claims + expenses) / gwp AS combined_ratio,
   net / gwp AS margin FROM h""")
+
+
+def _fitted_on(source: str) -> str:
+    """The shared stages with every read of the rides taken from ``source`` instead."""
+    assert STAGES.lstrip().startswith("WITH")
+    return STAGES.lstrip()[len("WITH"):].replace("FROM trips", f"FROM {source}")
+
+
+_QUOTE_TRIPS = rf"""
+  CASE WHEN regexp_full_match(q.started_at, '{_ISO}')
+       THEN try_cast(replace(q.started_at, 'T', ' ') AS TIMESTAMP) END AS s_ts"""
+
+QUOTE_WITH_SAVED_FACTORS_SQL = f"""
+WITH
+fit_trips AS (SELECT * FROM trips
+  WHERE TRY_CAST(regexp_extract(source_archive, '^[0-9]{{4}}([0-9]{{2}})', 1) AS INTEGER) BETWEEN 1 AND 6),
+quote_trips AS (SELECT * FROM trips
+  WHERE TRY_CAST(regexp_extract(source_archive, '^[0-9]{{4}}([0-9]{{2}})', 1) AS INTEGER) BETWEEN 7 AND 12),
+{_fitted_on("fit_trips")},
+qp AS (SELECT q.*, {_QUOTE_TRIPS} FROM quote_trips q
+  WHERE q.start_station_id IS NOT NULL AND q.start_lat IS NOT NULL AND q.start_lng IS NOT NULL
+    AND q.start_station_id IN (SELECT station_id FROM station_risk)),
+qraw AS (
+  SELECT qp.ride_id, qp.start_station_id, qp.member_casual,
+    CAST(hour(qp.s_ts) AS INTEGER) AS hour_of_day, CAST(isodow(qp.s_ts) AS INTEGER) AS day_of_week,
+    sr.risk_score AS start_station_risk_score,
+    CASE WHEN qp.s_ts IS NULL THEN 1.0::DOUBLE ELSE g.temporal_multiplier END AS temporal_multiplier,
+    r.rider_multiplier
+  FROM qp JOIN station_risk sr ON sr.station_id = qp.start_station_id
+  LEFT JOIN tgrid g ON g.hour = hour(qp.s_ts) AND g.dow = isodow(qp.s_ts)
+  LEFT JOIN rider r ON r.member_casual IS NOT DISTINCT FROM qp.member_casual),
+qraw2 AS (SELECT *, start_station_risk_score * temporal_multiplier * rider_multiplier AS trip_risk_raw FROM qraw),
+qscored AS (
+  SELECT q.*, CASE WHEN q.trip_risk_raw IS NULL THEN NULL WHEN b.hi = b.lo THEN 0.0::DOUBLE
+                   ELSE (q.trip_risk_raw - b.lo) / (b.hi - b.lo) END AS trip_risk_score
+  FROM qraw2 q, pbounds b)
+SELECT ride_id, start_station_id, member_casual, hour_of_day, day_of_week, start_station_risk_score,
+  temporal_multiplier, rider_multiplier, trip_risk_raw, trip_risk_score,
+  CASE WHEN trip_risk_score IS NULL THEN NULL ELSE
+    least(greatest(floor((0.5::DOUBLE + 1.5::DOUBLE * trip_risk_score) * 100.0::DOUBLE + 0.5::DOUBLE)
+                   / 100.0::DOUBLE, 0.5::DOUBLE), 2.0::DOUBLE) END AS premium_usd
+FROM qscored"""
