@@ -19,6 +19,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riderisk.session import materialize
+
 # Number of points of each density curve.
 CURVE_POINTS = 1000
 # Kernel terms farther than this many bandwidths underflow to exactly 0.0 in doubles.
@@ -34,8 +36,10 @@ def kde_by_group(df: DataFrame, group: str, value: str, groups: list[str],
     """
     vals = (df.where(F.col(group).isin(groups) & F.col(value).isNotNull())
             .select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")))
-    stats = vals.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_s"),
-                                   F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    # One pass over the rows: (group, value, count), stored because the statistics, the
+    # kernel sums and the binning all read it.
+    freq = materialize(vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    stats = weighted_stats(freq, "_g", "_v", "_c")
     stats = stats.where((F.col("_n") >= 2) & (F.col("_s") > 0)).select(
         "_g", "_n", (F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h"),
         (F.col("_min") - F.lit(0.5) * (F.col("_max") - F.col("_min"))).alias("_lo"),
@@ -43,9 +47,9 @@ def kde_by_group(df: DataFrame, group: str, value: str, groups: list[str],
     stats = stats.withColumn("_step", (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1)))
 
     if bin_width:
-        vals = vals.withColumn("_v", F.round(F.col("_v") / F.lit(float(bin_width)))
-                               * F.lit(float(bin_width)))
-    freq = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+        freq = (freq.withColumn("_v", F.round(F.col("_v") / F.lit(float(bin_width)))
+                                * F.lit(float(bin_width)))
+                .groupBy("_g", "_v").agg(F.sum("_c").alias("_c")))
 
     # stats has one row per listed group: a fixed, tiny table.
     with_stats = freq.join(F.broadcast(stats), "_g", "inner")
@@ -67,6 +71,24 @@ def kde_by_group(df: DataFrame, group: str, value: str, groups: list[str],
                       (F.coalesce(F.col("_sum"), F.lit(0.0)) / norm).alias("density"))
 
 
+def weighted_stats(freq: DataFrame, group: str, value: str, count: str) -> DataFrame:
+    """Per group from (value, count) rows: n, sample standard deviation, min and max.
+
+    The deviation is computed in two passes over the small count table (mean first, then
+    the sum of squared deviations), which keeps it accurate for values far from zero.
+    """
+    base = freq.groupBy(group).agg(
+        F.sum(count).alias("_n"), (F.sum(F.col(count) * F.col(value)) / F.sum(count)).alias("_mean"),
+        F.min(value).alias("_min"), F.max(value).alias("_max"))
+    # base has one row per group.
+    spread = freq.join(F.broadcast(base.select(group, "_mean")), group).groupBy(group).agg(
+        F.sum(F.col(count) * (F.col(value) - F.col("_mean")) * (F.col(value) - F.col("_mean")))
+        .alias("_ss"))
+    return base.join(spread, group).select(
+        group, "_n", "_min", "_max",
+        F.when(F.col("_n") > 1, F.sqrt(F.col("_ss") / (F.col("_n") - 1).cast("double"))).alias("_s"))
+
+
 def _x_at(point, points: int):
     return F.when(point == points, F.col("_hi")).otherwise(
         F.col("_lo") + (point - 1).cast("double") * F.col("_step"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riderisk.operators.joins import with_scalars
+from riderisk.session import materialize
 from riderisk.operators.quantiles import (LINEAR, NEAREST, exact_medians, grouped_quantiles,
                                           quantiles_from_counts, stacked)
 
@@ -225,39 +226,51 @@ def station_risk_summary(station_risk: DataFrame) -> DataFrame:
 def histogram(df: DataFrame, col: str, bins: int = 30, count_name: str = "count") -> DataFrame:
     """Equal-width bins from min to max (the last bin closed); a constant column widens by 0.5.
 
-    One aggregate gives the range, one more counts rows per bin; every bin is listed.
+    The rows are read once into a stored (value, count) table; the range and the bin
+    counts come from that table. Every bin is listed.
     """
     spark = df.sparkSession
-    vals = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-    rng = vals.agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"))
+    counts = materialize(df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v"))
+                         .agg(F.count(F.lit(1)).alias("_c")))
+    rng = counts.agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"))
     rng = rng.select(
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
     rng = rng.select("_lo", "_hi", ((F.col("_hi") - F.col("_lo")) / F.lit(float(bins))).alias("_w"))
-    binned = with_scalars(vals, rng).select(
+    binned = with_scalars(counts, rng).select(
         F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int") + 1,
-                F.lit(bins)).alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("_c"))
+                F.lit(bins)).alias("bin"), "_c")
+    per_bin = binned.groupBy("bin").agg(F.sum("_c").alias("_n"))
     axis = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     edges = with_scalars(axis, rng).select(
         "bin", (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("lower"),
         (F.col("_lo") + F.col("bin") * F.col("_w")).alias("upper"))
-    return (edges.join(F.broadcast(counts), "bin", "left")
-            .select("bin", "lower", "upper", F.coalesce(F.col("_c"), F.lit(0)).cast("bigint")
+    # per_bin has at most ``bins`` rows.
+    return (edges.join(F.broadcast(per_bin), "bin", "left")
+            .select("bin", "lower", "upper", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
                     .alias(count_name)))
 
 
 def describe_nearest(df: DataFrame, col: str) -> DataFrame:
-    """Count, nulls, mean, sample std, min, nearest-rank quartiles and max of one column."""
-    stats = df.agg(F.count(col).alias("count"), F.count_if(F.col(col).isNull()).alias("null_count"),
-                   F.avg(col).alias("mean"), F.stddev_samp(col).alias("std"),
-                   F.min(col).alias("min"), F.max(col).alias("max"))
-    # Premiums take few distinct values (whole cents), so they are counted once and the
-    # quantiles read the small count table instead of the rides again.
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
-    q = quantiles_from_counts(counts, [], col, "_rows", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, NEAREST)
-    return with_scalars(stats, q).select(
-        "count", "null_count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    """Count, nulls, mean, sample std, min, nearest-rank quartiles and max of one column.
+
+    One pass over the rows gives a stored (value, count) table; premiums take few
+    distinct values (whole cents), so everything else reads that small table.
+    """
+    from riderisk.operators.density import weighted_stats
+    counts = materialize(df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+                         .withColumn("_k", F.lit(0)))
+    values = counts.where(F.col("_v").isNotNull())
+    nulls = counts.agg(F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_c"))), F.lit(0))
+                       .cast("bigint").alias("null_count"))
+    stats = weighted_stats(values, "_k", "_v", "_c").join(
+        values.groupBy("_k").agg((F.sum(F.col("_c") * F.col("_v")) / F.sum("_c")).alias("mean")), "_k")
+    stats = stats.select(F.col("_n").cast("bigint").alias("count"), "mean", F.col("_s").alias("std"),
+                         F.col("_min").alias("min"), F.col("_max").alias("max"))
+    q = quantiles_from_counts(values, [], "_v", "_c", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, NEAREST)
+    row = with_scalars(with_scalars(nulls, stats), q)
+    return row.select(F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), "null_count",
+                      "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def quartiles_by(df: DataFrame, keys: list[str], col: str, count_name: str = "rides") -> DataFrame:
