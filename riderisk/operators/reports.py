@@ -122,13 +122,21 @@ def top_start_stations(rides: DataFrame, k: int = 20) -> DataFrame:
 
 
 def station_activity(rides: DataFrame) -> DataFrame:
-    """Per start-station name: rides, casual rate, exact median start location; null rows drop."""
-    base = rides.groupBy("start_station_name").agg(
+    """Per start-station name: rides, casual rate, exact median start location; null rows drop.
+
+    The per-name aggregate also estimates each name's distinct coordinates, which sizes
+    the exact-median pass without another read of the rides.
+    """
+    base = materialize(rides.groupBy("start_station_name").agg(
         F.count(F.lit(1)).alias("rides"),
         F.avg(F.when(F.col("member_casual").isNotNull(),
-                     (F.col("member_casual") == "casual").cast("double"))).alias("casual_rate"))
+                     (F.col("member_casual") == "casual").cast("double"))).alias("casual_rate"),
+        F.greatest(F.approx_count_distinct("start_lat"), F.approx_count_distinct("start_lng"))
+        .alias("_distinct")))
+    widest = base.agg(F.max("_distinct")).first()[0] or 0
     named = rides.where(F.col("start_station_name").isNotNull())
-    med = exact_medians(named, ["start_station_name"], {"latitude": "start_lat", "longitude": "start_lng"})
+    med = exact_medians(named, ["start_station_name"], {"latitude": "start_lat", "longitude": "start_lng"},
+                        widest_group=int(widest))
     joined = base.where(F.col("start_station_name").isNotNull()).join(med, "start_station_name", "left")
     return joined.select("start_station_name", "rides", "casual_rate", "latitude",
                          "longitude").dropna()
