@@ -73,6 +73,7 @@ JOBS = {
     "risk_thresholds": _sj.risk_thresholds,
     "station_risk_tiers": _sj.station_risk_tiers,
     "station_risk_layer": _sj.station_risk_layer,
+    "station_risk_scores_ground": _sj.station_risk_scores_ground,
     # pricing
     "median_trip_durations": _pj.median_trip_durations,
     "rider_multipliers": _pj.rider_multipliers,

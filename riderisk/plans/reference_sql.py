@@ -711,3 +711,6 @@ SELECT ride_id, start_station_id, member_casual, hour_of_day, day_of_week, start
     least(greatest(floor((0.5::DOUBLE + 1.5::DOUBLE * trip_risk_score) * 100.0::DOUBLE + 0.5::DOUBLE)
                    / 100.0::DOUBLE, 0.5::DOUBLE), 2.0::DOUBLE) END AS premium_usd
 FROM qscored"""
+
+STATION_RISK_SCORES_GROUND_SQL = _q("SELECT * FROM station_risk").replace(
+    "FROM pairs p JOIN scoring s", "FROM ground_pairs p JOIN scoring s")

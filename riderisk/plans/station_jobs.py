@@ -132,3 +132,9 @@ def station_risk_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_risk_layer(spark: SparkSession, folder: str) -> DataFrame:
     return RP.station_risk_layer(_risk(spark, folder))
+
+
+def station_risk_scores_ground(spark: SparkSession, folder: str) -> DataFrame:
+    """The station risk table with crashes counted within 250 ground metres (great circle)."""
+    return PL.score_stations(read_trips(spark, folder), PL.clean_crashes(spark, folder),
+                             metric="ground").station_risk
