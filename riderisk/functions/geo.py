@@ -18,10 +18,12 @@ def _col(c: Column | str) -> Column:
 
 
 def mercator_x(lon: Column | str) -> Column:
+    """Web-Mercator x in metres of a longitude in degrees."""
     return F.lit(MERCATOR_RADIUS_M) * F.radians(_col(lon))
 
 
 def mercator_y(lat: Column | str) -> Column:
+    """Web-Mercator y in metres of a latitude in degrees."""
     return F.lit(MERCATOR_RADIUS_M) * F.ln(
         F.tan(F.lit(math.pi / 4) + F.radians(_col(lat)) / F.lit(2.0)))
 

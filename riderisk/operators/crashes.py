@@ -72,11 +72,13 @@ def in_box(lat: Column, lon: Column, box_lat=BOX_LAT, box_lon=BOX_LON) -> Column
 
 
 def crashes_in_year(crashes: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Collisions whose parsed date lies in ``year`` (unparseable dates drop)."""
     dated = crashes.select("collision_id", parse_us_date("crash_date").alias("crash_date"))
     return dated.where(in_year(F.col("crash_date"), year))
 
 
 def crashes_in_box(crashes: DataFrame, box_lat=BOX_LAT, box_lon=BOX_LON) -> DataFrame:
+    """Collisions with non-null coordinates inside the inclusive city box."""
     return (crashes.select("collision_id", "latitude", "longitude")
             .where(in_box(F.col("latitude"), F.col("longitude"), box_lat, box_lon)))
 

@@ -21,6 +21,7 @@ SALT_BUCKETS = 32
 
 
 def fits_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows (a counted, proven bound)."""
     return small.count() <= max_rows
 
 

@@ -61,24 +61,29 @@ def ordered_report(df: DataFrame, keys: list[str], n: int | None = None) -> Data
 
 
 def count_by(df: DataFrame, cols: list[Column | str], name: str) -> DataFrame:
+    """Rows per group, as column ``name``."""
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
 
 
 def crash_borough_profile(bike: DataFrame) -> DataFrame:
+    """Bicycle crashes per borough (null borough as UNKNOWN)."""
     return count_by(bike, [F.coalesce(F.col("borough"), F.lit("UNKNOWN")).alias("borough")], "crashes")
 
 
 def crash_hour_profile(bike: DataFrame) -> DataFrame:
+    """Bicycle crashes per non-null hour."""
     return count_by(bike.where(F.col("hour").isNotNull()), ["hour"], "crashes")
 
 
 def crash_weekday_profile(bike: DataFrame) -> DataFrame:
+    """Bicycle crashes per ISO weekday with its short name."""
     labels = F.array(*[F.lit(d) for d in DAY_LABELS])
     counts = count_by(bike.where(F.col("weekday").isNotNull()), ["weekday"], "crashes")
     return counts.select("weekday", F.element_at(labels, F.col("weekday")).alias("day_name"), "crashes")
 
 
 def casualty_totals(bike: DataFrame) -> DataFrame:
+    """Bicycle crashes and cyclists injured and killed (nulls as 0)."""
     return bike.agg(
         F.count(F.lit(1)).alias("bike_crashes"),
         F.sum(F.coalesce(F.col("cyclists_injured"), F.lit(0))).cast("bigint").alias("cyclists_injured"),
@@ -143,6 +148,7 @@ def station_activity(rides: DataFrame) -> DataFrame:
 
 
 def station_volume_layer(activity: DataFrame) -> DataFrame:
+    """Map rows sizing each start station by ride volume: radius 3 + 12 * rides / max."""
     top = activity.agg(F.max("rides").alias("_top"))
     return with_scalars(activity, top).select(
         "start_station_name", "latitude", "longitude", "rides", "casual_rate",
@@ -196,6 +202,7 @@ def station_risk_tiers(station_risk: DataFrame, low: float | None = None,
 
 
 def station_risk_layer(station_risk: DataFrame) -> DataFrame:
+    """Map rows per located station: tier, colour, radius 6 + 10 * score, tooltip measures."""
     tiered = station_risk_tiers(station_risk)
     return tiered.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "station_id", "name", "latitude", "longitude", "risk_score", "local_risk_score",
@@ -205,6 +212,7 @@ def station_risk_layer(station_risk: DataFrame) -> DataFrame:
 
 
 def top_risk_stations(station_risk: DataFrame, k: int = 10) -> DataFrame:
+    """The k highest blended scores, ties by station id, ranked from 1."""
     order = [F.col("risk_score").desc(), F.col("station_id").asc()]
     top = station_risk.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -213,6 +221,7 @@ def top_risk_stations(station_risk: DataFrame, k: int = 10) -> DataFrame:
 
 
 def destination_lift(station_risk: DataFrame) -> DataFrame:
+    """Blended minus local score: mean, max, min and counts above 0.05 / below -0.05."""
     lift = F.col("risk_score") - F.col("local_risk_score")
     return station_risk.agg(F.avg(lift).alias("mean_lift"), F.max(lift).alias("max_lift"),
                             F.min(lift).alias("min_lift"), F.count_if(lift > 0.05).alias("raised"),
@@ -220,6 +229,7 @@ def destination_lift(station_risk: DataFrame) -> DataFrame:
 
 
 def station_risk_summary(station_risk: DataFrame) -> DataFrame:
+    """Descriptive statistics of local and blended scores, one row per score."""
     values = stacked(station_risk, [], SCORE_COLUMNS).withColumnRenamed("_measure", "score")
     stats = values.groupBy("score").agg(
         F.count("_value").alias("count"), F.avg("_value").alias("mean"),
@@ -300,11 +310,13 @@ def week_matrix(grid: DataFrame, hour: str, dow: str, value: str,
 # ---- pricing reports ---------------------------------------------------------------------------
 
 def premium_grid(priced: DataFrame) -> DataFrame:
+    """Mean premium and rides per (hour, weekday), null keys their own group."""
     return priced.groupBy("hour_of_day", "day_of_week").agg(
         F.avg("premium_usd").alias("avg_premium"), F.count(F.lit(1)).alias("trips"))
 
 
 def factor_decomposition(priced: DataFrame) -> DataFrame:
+    """Mean of each premium factor and of the premium, with rides, per (hour, weekday)."""
     return priced.groupBy("hour_of_day", "day_of_week").agg(
         F.avg("start_station_risk_score").alias("avg_station_risk"),
         F.avg("temporal_multiplier").alias("avg_temporal"),
@@ -325,6 +337,7 @@ def daypart_comparison(factors: DataFrame, split_hour: int = 10) -> DataFrame:
 
 
 def factor_week_matrix(factors: DataFrame) -> DataFrame:
+    """One hour-by-weekday block per factor mean."""
     stacked = factors.select(
         "hour_of_day", "day_of_week",
         F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"))
@@ -334,6 +347,7 @@ def factor_week_matrix(factors: DataFrame) -> DataFrame:
 
 
 def trip_score_summary(priced: DataFrame) -> DataFrame:
+    """Mean and sample deviation of ride scores; range of both multipliers."""
     return priced.agg(F.avg("trip_risk_score").alias("score_mean"),
                       F.stddev_samp("trip_risk_score").alias("score_std"),
                       F.min("temporal_multiplier").alias("temporal_min"),

@@ -95,6 +95,7 @@ def destination_risk(local: DataFrame, trip_ends: DataFrame,
 
 
 def blend(local, destination, local_weight: float = LOCAL_WEIGHT):
+    """``w * local + (1 - w) * destination``, with ``1 - w`` computed in doubles."""
     return F.lit(float(local_weight)) * local + F.lit(1.0 - float(local_weight)) * destination
 
 

@@ -29,19 +29,23 @@ def parse_trip_times(trips: DataFrame) -> DataFrame:
 
 
 def trip_durations(trips: DataFrame) -> DataFrame:
+    """Ride id, parsed start and end, and duration in minutes of every ride."""
     return parse_trip_times(trips).select("ride_id", "started_at", "ended_at", "duration_min")
 
 
 def plausible(lo: float = PLAUSIBLE_MINUTES[0], hi: float = PLAUSIBLE_MINUTES[1]) -> Column:
+    """True for a duration between ``lo`` and ``hi`` minutes inclusive."""
     return F.coalesce(F.col("duration_min").between(F.lit(lo), F.lit(hi)), F.lit(False))
 
 
 def all_coordinates() -> Column:
+    """True when all four ride coordinates are present."""
     return (F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull()
             & F.col("end_lat").isNotNull() & F.col("end_lng").isNotNull())
 
 
 def located_start() -> Column:
+    """True when the start station id and both start coordinates are present."""
     return (F.col("start_station_id").isNotNull() & F.col("start_lat").isNotNull()
             & F.col("start_lng").isNotNull())
 

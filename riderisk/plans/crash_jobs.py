@@ -75,14 +75,17 @@ def casualty_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crash_borough_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Bicycle crashes per borough (null borough as UNKNOWN)."""
     return RP.crash_borough_profile(PL.bike_crashes(spark, folder))
 
 
 def crash_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Bicycle crashes per hour of day; crashes without an hour drop."""
     return RP.crash_hour_profile(PL.bike_crashes(spark, folder))
 
 
 def crash_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Bicycle crashes per ISO weekday, with the weekday's short name."""
     return RP.crash_weekday_profile(PL.bike_crashes(spark, folder))
 
 

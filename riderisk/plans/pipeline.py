@@ -42,28 +42,34 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 # ---- crashes -----------------------------------------------------------------------------------
 
 def clean_crashes(spark: SparkSession, folder: str, year: int = C.DEFAULT_YEAR) -> DataFrame:
+    """Clean collisions of ``folder`` (one year, inside the city box, with bicycle flags)."""
     return C.clean_crashes(read_crashes(spark, folder), read_vehicles(spark, folder), year)
 
 
 def bike_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean collisions of ``folder`` that pass the five-test bicycle rule."""
     return C.bike_crashes(clean_crashes(spark, folder))
 
 
 def temporal_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The 168-cell time-of-week grid of ``folder``'s bicycle crashes."""
     return M.temporal_multiplier_grid(bike_crashes(spark, folder))
 
 
 # ---- stations ----------------------------------------------------------------------------------
 
 def stations_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Per start-station id of ``folder``'s rides: name, median location, ride count."""
     return ST.stations_by_id(read_trips(spark, folder))
 
 
 def station_catalog_from(trips: DataFrame) -> DataFrame:
+    """The stored station catalog (one station per name) built from ``trips``."""
     return stash(ST.station_catalog(ST.stations_by_id(trips)))
 
 
 def station_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored station catalog of ``folder``'s rides."""
     return station_catalog_from(read_trips(spark, folder))
 
 
@@ -107,6 +113,7 @@ def score_stations(trips: DataFrame, clean: DataFrame, radius: float = S.DEFAULT
 
 
 def station_scores(spark: SparkSession, folder: str) -> StationScores:
+    """Catalog, exposure, local, destination and blended scores of ``folder``."""
     return score_stations(read_trips(spark, folder), clean_crashes(spark, folder))
 
 
@@ -157,6 +164,7 @@ def save_factors(factors: PricingFactors, folder: str) -> PricingFactors:
 
 
 def load_factors(spark: SparkSession, folder: str) -> PricingFactors:
+    """Read the four fitted tables written by ``save_factors``."""
     base = folder.rstrip("/")
     read = spark.read.parquet
     return PricingFactors(read(f"{base}/station_risk"), read(f"{base}/temporal_grid"),
@@ -188,6 +196,7 @@ def priced_model(spark: SparkSession, folder: str) -> PricedModel:
 
 
 def priced_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pricing ride of ``folder`` with its factors, scores and premium."""
     return priced_model(spark, folder).priced
 
 

@@ -34,6 +34,7 @@ def rider_multipliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trips_with_station_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced rides with their start station's blended risk, bicycle severity and crash rate."""
     trips = read_trips(spark, folder)
     scores = PL.score_stations(trips, PL.clean_crashes(spark, folder))
     rides = PL.pricing_population(trips, scores.catalog)
@@ -43,6 +44,7 @@ def trips_with_station_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trips_with_multipliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced rides with their time-of-week and rider-type multipliers."""
     m = PL.priced_model(spark, folder)
     timed = T.add_time_keys(m.rides)
     with_time = P.attach_temporal(timed, m.factors.grid)
@@ -52,6 +54,7 @@ def trips_with_multipliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ride risk (product of the three factors) and its min-max score over priced rides."""
     return PL.priced_trips(spark, folder).select("ride_id", "trip_risk_raw", "trip_risk_score")
 
 
@@ -73,36 +76,44 @@ def _priced(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def premium_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean premium and ride count per hour of day and weekday."""
     return RP.premium_grid(_priced(spark, folder))
 
 
 def factor_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour and weekday: mean station risk, both multipliers, premium and ride count."""
     return RP.factor_decomposition(_priced(spark, folder))
 
 
 def daypart_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Early hours (0-9) against the rest of the day: unweighted means of the cell means."""
     return RP.daypart_comparison(RP.factor_decomposition(_priced(spark, folder)))
 
 
 def premium_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, nulls, mean, sample deviation, nearest-rank quartiles and range of premiums."""
     return RP.describe_nearest(_priced(spark, folder), "premium_usd")
 
 
 def trip_score_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and deviation of ride scores, and the range of both multipliers."""
     return RP.trip_score_summary(_priced(spark, folder))
 
 
 def premium_week_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean premium as hour rows by Monday..Sunday columns."""
     return RP.week_matrix(RP.premium_grid(_priced(spark, folder)), "hour_of_day", "day_of_week",
                           "avg_premium")
 
 
 def factor_week_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each factor's mean as hour rows by Monday..Sunday columns, one block per factor."""
     return RP.factor_week_matrix(RP.factor_decomposition(_priced(spark, folder))).select(
         "measure", "hour", *RP.DAY_COLUMNS)
 
 
 def tier_premium_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides, mean premium and mean ride score per start-station tier and rider type."""
     m = PL.priced_model(spark, folder)
     tiers = PL.stash(RP.station_risk_tiers(m.scores.station_risk).select("station_id", "tier"))
     return RP.tier_premium_summary(m.priced, tiers)
@@ -114,10 +125,12 @@ def portfolio_economics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def premium_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty equal-width bins of per-ride premiums with ride counts."""
     return RP.histogram(_priced(spark, folder), "premium_usd", 30, "trips")
 
 
 def trip_score_quartiles_by_rider(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles of the ride score per rider type."""
     return RP.quartiles_by(_priced(spark, folder), ["member_casual"], "trip_risk_score")
 
 
@@ -143,10 +156,12 @@ def _duration_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def premium_density_by_rider(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian density curves of premiums per rider type."""
     return D.kde_by_group(_priced(spark, folder), "member_casual", "premium_usd", RIDER_GROUPS)
 
 
 def trip_score_density_by_rider(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian density curves of ride scores per rider type."""
     return D.kde_by_group(_priced(spark, folder), "member_casual", "trip_risk_score", RIDER_GROUPS)
 
 

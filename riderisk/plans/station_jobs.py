@@ -79,20 +79,24 @@ def crash_station_pairs_ground(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_crash_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station point: nearby crash counts, injuries and severity ratios."""
     return PL.station_scores(spark, folder).exposure
 
 
 def local_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station point: the floored, weighted min-max score of nearby crash measures."""
     return PL.station_scores(spark, folder).local
 
 
 def trip_end_local_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides between known stations with their end station's local risk."""
     trips = read_trips(spark, folder)
     scores = PL.score_stations(trips, PL.clean_crashes(spark, folder))
     return R.trip_end_local_risk(T.destination_trips(trips), scores.local)
 
 
 def destination_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: mean local risk where its rides end (own score without rides) and the blend."""
     return PL.station_scores(spark, folder).destination
 
 
@@ -107,30 +111,37 @@ def _risk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def destination_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far blending moved station scores: mean, extremes and counts beyond 0.05."""
     return RP.destination_lift(_risk(spark, folder))
 
 
 def top_risk_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten stations with the highest blended risk, with their crash measures."""
     return RP.top_risk_stations(_risk(spark, folder), 10)
 
 
 def station_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, range and exact quartiles of local and blended scores."""
     return RP.station_risk_summary(_risk(spark, folder))
 
 
 def station_risk_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty equal-width bins of blended station scores with station counts."""
     return RP.histogram(_risk(spark, folder), "risk_score", 30, "stations")
 
 
 def risk_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """P25/P75 of local and blended scores and how many stations lie strictly above P75."""
     return RP.risk_thresholds(_risk(spark, folder))
 
 
 def station_risk_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Low / medium / high tier and colour of every station at the blended-score quartiles."""
     return RP.station_risk_tiers(_risk(spark, folder)).select("station_id", "risk_score", "tier", "color")
 
 
 def station_risk_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Map-layer rows per located station: tier, colour, marker radius and tooltip measures."""
     return RP.station_risk_layer(_risk(spark, folder))
 
 

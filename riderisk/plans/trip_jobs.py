@@ -86,16 +86,19 @@ def rider_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each rider type's exploration rides in each hour (all 24 hours listed)."""
     rides = _exploration(spark, folder).withColumn("hour", F.hour("started_at"))
     return RP.rider_time_profile(rides, "hour", list(range(24)))
 
 
 def trip_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each rider type's exploration rides on each ISO weekday."""
     rides = _exploration(spark, folder).withColumn("weekday", F.weekday("started_at") + 1)
     return RP.rider_time_profile(rides, "weekday", list(range(1, 8)))
 
 
 def trip_month_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each rider type's exploration rides in each month."""
     rides = _exploration(spark, folder).withColumn("month", F.month("started_at"))
     return RP.rider_time_profile(rides, "month", list(range(1, 13)))
 

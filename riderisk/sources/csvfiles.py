@@ -66,10 +66,12 @@ def read_header_csv(spark: SparkSession, path: str, headers: dict[str, str],
 
 
 def read_crash_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Collision export CSV files at ``path``, columns picked by header name."""
     return read_header_csv(spark, path, CRASH_HEADERS, CRASH_COLUMNS)
 
 
 def read_vehicle_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Vehicle export CSV files at ``path``, columns picked by header name."""
     return read_header_csv(spark, path, VEHICLE_HEADERS, VEHICLE_COLUMNS)
 
 

@@ -68,6 +68,7 @@ def conform(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -77,12 +78,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The ride table of ``folder`` with its declared column types."""
     return read_table(spark, folder, "trips")
 
 
 def read_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """The collision table of ``folder`` with its declared column types."""
     return read_table(spark, folder, "crashes")
 
 
 def read_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """The vehicle table of ``folder`` with its declared column types."""
     return read_table(spark, folder, "crash_vehicles")

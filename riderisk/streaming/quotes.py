@@ -37,6 +37,7 @@ def quote_stream(rides: DataFrame, factors: PL.PricingFactors) -> DataFrame:
 
 def start_quotes(rides: DataFrame, factors: PL.PricingFactors, out: str, checkpoint: str,
                  available_now: bool = True):
+    """Start the quoting query: append priced rides to ``out`` with its checkpoint."""
     writer = (quote_stream(rides, factors).writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
