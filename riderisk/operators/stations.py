@@ -51,24 +51,13 @@ def station_aliases(by_id: DataFrame) -> DataFrame:
 def station_catalog(by_id: DataFrame) -> DataFrame:
     """One station per distinct name: smallest id, median of the per-id median locations.
 
-    Groups here are the ids sharing one name, a handful of rows, so the built-in
-    aggregate is bounded; the mean of the two middle values is taken explicitly.
+    Most names cover one or two ids, but all ids without a name form one group, so the
+    medians use the exact-quantile operator, which bounds what one task holds.
     """
-    per_name = by_id.groupBy("name").agg(
-        F.min("station_id").alias("station_id"),
-        F.sort_array(F.collect_list("latitude")).alias("_lats"),
-        F.sort_array(F.collect_list("longitude")).alias("_lngs"))
-    return per_name.select("name", "station_id",
-                           _array_median("_lats").alias("latitude"),
-                           _array_median("_lngs").alias("longitude"))
-
-
-def _array_median(col: str):
-    arr = F.filter(F.col(col), lambda x: x.isNotNull())
-    n = F.size(arr)
-    lo = F.element_at(arr, ((n - 1) / 2).cast("int") + 1)
-    hi = F.element_at(arr, (n / 2).cast("int") + 1)
-    return F.when(n > 0, (lo + hi) / F.lit(2.0))
+    ids = by_id.groupBy("name").agg(F.min("station_id").alias("station_id"))
+    medians = exact_medians(by_id, ["name"], {"latitude": "latitude", "longitude": "longitude"})
+    joined = ids.join(medians, ids["name"].eqNullSafe(medians["name"]), "left")
+    return joined.select(ids["name"], "station_id", "latitude", "longitude")
 
 
 def station_points(catalog: DataFrame) -> DataFrame:
