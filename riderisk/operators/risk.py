@@ -107,8 +107,16 @@ STATION_RISK_COLUMNS = [
 
 
 def station_risk_table(catalog: DataFrame, exposure: DataFrame, dest: DataFrame) -> DataFrame:
-    """The fourteen-column station risk table: catalog, exposure, local and blended scores."""
-    return (catalog.join(exposure, "station_id", "left")
-            .join(dest.select("station_id", "local_risk_score", "destination_risk_score",
-                              "risk_score"), "station_id", "left")
-            .select(*STATION_RISK_COLUMNS))
+    """The fourteen-column station risk table: catalog, exposure, local and blended scores.
+
+    A catalog station without usable coordinates has no nearby crashes (zero counts and
+    ratios) and no local score to blend.
+    """
+    joined = (catalog.join(exposure, "station_id", "left")
+              .join(dest.select("station_id", "local_risk_score", "destination_risk_score",
+                                "risk_score"), "station_id", "left"))
+    ratios = ["bike_severity", "severity_score", "bike_accident_rate"]
+    return joined.select(*[
+        F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in EXPOSURE_COUNTS
+        else F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c in ratios
+        else F.col(c) for c in STATION_RISK_COLUMNS])

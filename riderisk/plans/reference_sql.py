@@ -191,8 +191,13 @@ dest2 AS (
   FROM dest),
 station_risk AS (
   SELECT c.station_id, c.name, c.latitude, c.longitude,
-    e.accident_count, e.bike_accident_count, e.cyclist_injuries, e.total_injuries,
-    e.bike_severity, e.severity_score, e.bike_accident_rate,
+    CAST(coalesce(e.accident_count, 0) AS BIGINT) AS accident_count,
+    CAST(coalesce(e.bike_accident_count, 0) AS BIGINT) AS bike_accident_count,
+    CAST(coalesce(e.cyclist_injuries, 0) AS BIGINT) AS cyclist_injuries,
+    CAST(coalesce(e.total_injuries, 0) AS BIGINT) AS total_injuries,
+    coalesce(e.bike_severity, 0.0::DOUBLE) AS bike_severity,
+    coalesce(e.severity_score, 0.0::DOUBLE) AS severity_score,
+    coalesce(e.bike_accident_rate, 0.0::DOUBLE) AS bike_accident_rate,
     d.local_risk_score, d.destination_risk_score, d.risk_score
   FROM catalog c LEFT JOIN exposure e ON c.station_id = e.station_id
   LEFT JOIN dest2 d ON c.station_id = d.station_id),
