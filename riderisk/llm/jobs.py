@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riderisk.llm.near_duplicates import near_duplicates
-from riderisk.llm.quality_rules import quality_rules
+from riderisk.llm.quality_rules import quality_rules, words
+from riderisk.llm.repeated_passages import remove_repeats
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +25,10 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document: three-word shingles, similarity 0.85."""
     return near_duplicates(table(spark, folder, "documents"), width=3, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from each document as part of repeated passages of 35 words, and a digest of the rest."""
+    kept = F.array_join(words(F.col("text")), " ")
+    return remove_repeats(table(spark, folder, "documents"), window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

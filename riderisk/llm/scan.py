@@ -7,7 +7,7 @@ form feed and carriage return; these are single bytes in UTF-8, so splitting byt
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -118,8 +118,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(a, b - a)
 
 
-def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Tables of consecutive rows with equal ``keys``, from batches that are sorted by them."""
+def groups(batches: Iterator[pa.RecordBatch], keys: list[str],
+           whole: Callable[[tuple], bool] = lambda key: True) -> Iterator[pa.Table]:
+    """Tables of consecutive rows with equal ``keys``, from batches that are sorted by them.
+
+    A group for which ``whole`` is false comes in parts, one for each batch that holds some of it.
+    """
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
@@ -135,7 +139,10 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
             if held and key != last:
                 yield pa.Table.from_batches(held)
                 held = []
-            held.append(batch.slice(a, b - a))
             last = key
+            if whole(key):
+                held.append(batch.slice(a, b - a))
+            else:
+                yield pa.Table.from_batches([batch.slice(a, b - a)])
     if held:
         yield pa.Table.from_batches(held)
