@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riderisk.llm.mixing import mixing_rates
 from riderisk.llm.near_duplicates import near_duplicates
+from riderisk.llm.packing import pack_documents
 from riderisk.llm.quality_rules import quality_rules, words
 from riderisk.llm.repeated_passages import remove_repeats
 
@@ -32,3 +36,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     kept = F.array_join(words(F.col("text")), " ")
     return remove_repeats(table(spark, folder, "documents"), window=35).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that rare languages gain weight."""
+    documents = table(spark, folder, "documents")
+    return mixing_rates(documents, documents.withColumnRenamed("lang", "domain")).drop("key")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in sequences of 1024 tokens; ``TOKENIZER_DIR`` names the vocabulary folder."""
+    return pack_documents(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
