@@ -7,18 +7,19 @@ all documents share does not fill one bucket with copies.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.llm.scan import groups, slices
 
-INDEX, PROBE, FOUND = 0, 1, 2
-PACKED = "bucket int, kind int, ids binary, counts binary, places binary, hashes binary"
-TYPES = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
+PACKED = "bucket int, ids binary, counts binary, places binary, hashes binary"
+TYPES = [pa.int32(), *[pa.binary()] * 4]
+NAMES = ["bucket", "ids", "counts", "places", "hashes"]
 
 
 def keyed(documents: DataFrame) -> DataFrame:
@@ -26,55 +27,43 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
 
 
-def _owners(ids: np.ndarray, owner: np.ndarray) -> tuple[bytes, bytes]:
-    """The distinct ids in order and how many entries each has."""
-    first = np.flatnonzero(np.diff(owner, prepend=-1))
-    return ids[owner[first]].tobytes(), np.diff(first, append=len(owner)).astype(np.uint32).tobytes()
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers below 2^32; their high halves are nearly all zero and compress well."""
+    return (values & 0xFFFF).astype(np.uint16).tobytes() + (values >> 16).astype(np.uint16).tobytes()
 
 
-def _planes(places: np.ndarray) -> bytes:
-    """Places in document order; the high halves are nearly all zero and compress well."""
-    return (places & 0xFFFF).astype(np.uint16).tobytes() + (places >> 16).astype(np.uint16).tobytes()
+def _numbers(planes: bytes) -> np.ndarray:
+    low, high = np.frombuffer(planes, np.uint16).reshape(2, -1).astype(np.int64)
+    return low | high << 16
 
 
-def _packed(ids, owner, places, hashes, stride: int, buckets: int, kind: np.dtype) -> Iterator[tuple]:
-    order = np.argsort(hashes, kind="stable")
-    ranked = hashes[order]
-    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-    indexed = places % stride == 0
-    per_hash = np.add.reduceat(indexed[order].astype(np.int64), first)
-    others = np.empty(len(hashes), np.int64)
-    others[order] = np.repeat(per_hash, np.diff(first, append=len(hashes)))
-    found = others - indexed > 0
-    if found.any():
-        yield (0, FOUND, *_owners(ids, owner[found]), _planes(places[found]), None)
-
-    def bucket(h: np.ndarray) -> np.ndarray:
-        return ((h >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-
-    entries = ranked[first][per_hash > 0]
-    cuts = np.searchsorted(bucket(entries), np.arange(buckets + 1))
-    for b in np.flatnonzero(np.diff(cuts)):
-        yield int(b), INDEX, None, None, None, entries[cuts[b]:cuts[b + 1]].astype(kind).tobytes()
-    open_ = np.flatnonzero(~found)
-    to = bucket(hashes[open_])
+def _entries(keys: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Places by document, for entries whose equal keys stand together."""
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first].tobytes(), _planes(np.diff(first, append=len(keys))), _planes(places)
+
+
+def _by_bucket(to: np.ndarray, buckets: int):
+    """Each bucket in use with the positions of its entries, in their old order."""
     order = np.argsort(to.astype(np.uint16) if buckets < 1 << 16 else to, kind="stable")
-    open_, cuts = open_[order], np.searchsorted(to[order], np.arange(buckets + 1))
+    cuts = np.searchsorted(to[order], np.arange(buckets + 1))
     for b in np.flatnonzero(np.diff(cuts)):
-        at = open_[cuts[b]:cuts[b + 1]]
-        yield int(b), PROBE, *_owners(ids, owner[at]), _planes(places[at]), hashes[at].astype(kind).tobytes()
+        yield int(b), order[cuts[b]:cuts[b + 1]]
 
 
-def _hits(rows: dict, i: int, keep: np.ndarray | None) -> pa.RecordBatch:
-    ids, counts = np.frombuffer(rows["ids"][i], np.int64), np.frombuffer(rows["counts"][i], np.uint32).astype(np.int64)
-    planes = np.frombuffer(rows["places"][i], np.uint16).reshape(2, -1).astype(np.int32)
-    places = planes[0] | planes[1] << 16
-    if keep is not None:
-        counts = np.add.reduceat(keep.astype(np.int64), np.cumsum(counts) - counts)
-        places, ids, counts = places[keep], ids[counts > 0], counts[counts > 0]
-    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids), pa.ListArray.from_arrays(pa.array(offsets), pa.array(places))], ["key", "places"])
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), TYPES)], NAMES)
+
+
+def _others(hashes: np.ndarray, indexed: np.ndarray) -> np.ndarray:
+    """For each entry, how many other indexed entries have its hash."""
+    order = np.argsort(hashes, kind="stable")
+    ranked = hashes[order]
+    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    total = np.add.reduceat(indexed[order].astype(np.int64), first)
+    found = np.empty(len(hashes), np.int64)
+    found[order] = np.repeat(total, np.diff(first, append=len(hashes)))
+    return found - indexed
 
 
 def elsewhere(texts: DataFrame, runs: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]],
@@ -84,6 +73,7 @@ def elsewhere(texts: DataFrame, runs: Callable[[pa.RecordBatch], tuple[np.ndarra
     ``runs`` gives for a slice of ``texts`` the row, the place (below 2^32) and the 64-bit hash of
     each run, in text order. Places divisible by ``stride`` form the index; every run probes it.
     With ``exact`` false, only 32 bits are compared within a bucket: a filter that loses no match.
+    A task holds one bucket; there are as many as the session has shuffle partitions.
     """
     kind = np.dtype(np.uint64 if exact else np.uint32)
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -91,31 +81,55 @@ def elsewhere(texts: DataFrame, runs: Callable[[pa.RecordBatch], tuple[np.ndarra
     def send(batches):
         for part in slices(batches):
             owner, places, hashes = runs(part)
-            if len(hashes):
-                rows = list(_packed(np.asarray(part.column("key")), owner, places, hashes, stride, buckets, kind))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), TYPES)], ["bucket", "kind", "ids", "counts", "places", "hashes"])
+            if not len(hashes):
+                continue
+            keys, indexed = np.asarray(part.column("key"))[owner], places % stride == 0
+            found = _others(hashes, indexed) > 0
+            rows = []
+            if found.any():
+                rows.append((int(keys[0] % buckets), *_entries(keys[found], places[found]), None))
+            # Settled runs leave one entry without a document, for other slices to find.
+            known = np.unique(hashes[found & indexed])
+            to = ((known >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            rows += [(b, None, None, None, known[at].astype(kind).tobytes()) for b, at in _by_bucket(to, buckets)]
+            keys, places, hashes = keys[~found], places[~found], hashes[~found]
+            to = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            rows += [(b, *_entries(keys[at], places[at]), hashes[at].astype(kind).tobytes())
+                     for b, at in _by_bucket(to, buckets)]
+            yield _batch(rows)
+
+    def entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.concatenate([np.zeros(0, np.int64), *(
+            np.repeat(np.frombuffer(i, np.int64), _numbers(n)) for i, n in zip(table["ids"].to_pylist(), table["counts"].to_pylist()))])
+        return keys, np.concatenate([np.zeros(0, np.int64), *map(_numbers, table["places"].to_pylist())])
 
     def look_up(batches):
-        bucket, index, counts = None, None, None
-        for table in groups(batches, ["bucket", "kind"], whole=lambda row: row[1] == INDEX):
-            rows = {c: table[c].to_pylist() for c in table.column_names}
-            if rows["kind"][0] == INDEX:
-                bucket = rows["bucket"][0]
-                index, counts = np.unique(np.concatenate([np.frombuffer(h, kind) for h in rows["hashes"]]), return_counts=True)
-                continue
-            for i, b in enumerate(rows["bucket"]):
-                if rows["kind"][i] == FOUND:
-                    yield _hits(rows, i, None)
-                elif b == bucket:
-                    probes = np.frombuffer(rows["hashes"][i], kind)
-                    at = np.minimum(np.searchsorted(index, probes), len(index) - 1)
-                    low, high = np.frombuffer(rows["places"][i], np.uint16).reshape(2, -1).astype(np.int64)
-                    own = (low | high << 16) % stride == 0
-                    if (keep := (index[at] == probes) & (counts[at] > own)).any():
-                        yield _hits(rows, i, keep)
-
-    packed = texts.mapInArrow(send, PACKED)
-    spread = F.when(F.col("kind") == FOUND, F.pmod(F.xxhash64("ids"), F.lit(buckets))).otherwise(F.col("bucket"))
-    return (packed.withColumn("bucket", spread.cast("int")).repartition(buckets, "bucket")
-            .sortWithinPartitions("bucket", "kind").mapInArrow(look_up, "key long, places array<int>"))
+        for table in groups(batches, ["bucket"]):
+            settled = table.filter(pc.is_null(table["hashes"]))
+            known = table.filter(pc.and_(pc.is_null(table["ids"]), pc.is_valid(table["hashes"])))
+            probes = table.filter(pc.and_(pc.is_valid(table["ids"]), pc.is_valid(table["hashes"])))
+            keys, places = entries(probes)
+            hashes = np.frombuffer(b"".join(probes["hashes"].to_pylist() + known["hashes"].to_pylist()), kind)
+            if len(hashes):
+                indexed = np.concatenate([places % stride == 0, np.ones(len(hashes) - len(places), bool)])
+                found = _others(hashes, indexed)[:len(places)] > 0
+                keys, places = keys[found], places[found]
+            more = entries(settled)
+            keys, places = np.concatenate([keys, more[0]]), np.concatenate([places, more[1]])
+            if len(keys):
+                yield _batch([(b, *_entries(keys[at], places[at]), None) for b, at in _by_bucket(keys % buckets, buckets)])
+
+    def gather(batches):
+        for table in groups(batches, ["bucket"]):
+            keys, places = entries(table)
+            order = np.lexsort((places, keys))
+            keys, places = keys[order], places[order].astype(np.int32)
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(keys)).astype(np.int32)), pa.array(places))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[first]), lists], ["key", "places"])
+
+    def dealt(packed: DataFrame) -> DataFrame:
+        return packed.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+
+    return dealt(dealt(texts.mapInArrow(send, PACKED)).mapInArrow(look_up, PACKED)).mapInArrow(
+        gather, "key long, places array<int>")

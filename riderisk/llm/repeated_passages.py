@@ -32,10 +32,9 @@ def cover(starts: np.ndarray, width: int, total: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _gathered(texts: DataFrame, hits: DataFrame, how: str) -> DataFrame:
-    """Each text with all its places in one list."""
-    places = hits.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
-    return texts.join(places, "key", how).withColumn("places", F.coalesce("places", F.array().cast("array<int>")))
+def with_places(texts: DataFrame, hits: DataFrame, how: str) -> DataFrame:
+    """Each text with the places found in it, if any."""
+    return texts.join(hits, "key", how).withColumn("places", F.coalesce("places", F.array().cast("array<int>")))
 
 
 def _runs(part: pa.RecordBatch, width: int) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
@@ -92,6 +91,6 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
                 ["key", "doc_id", "text", "n_words", "n_removed"])
 
     anchored = materialize(elsewhere(texts, blocks, stride=block, exact=False))
-    repeated = elsewhere(_gathered(texts, anchored, "inner"), windows)
-    return _gathered(texts, repeated, "left").mapInArrow(
+    repeated = elsewhere(with_places(texts, anchored, "inner"), windows)
+    return with_places(texts, repeated, "left").mapInArrow(
         cut, f"key long, doc_id {documents.schema['doc_id'].dataType.simpleString()}, text string, n_words long, n_removed long")
