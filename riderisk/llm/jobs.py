@@ -7,11 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riderisk.llm.fingerprints import compare_with_edits
 from riderisk.llm.mixing import mixing_rates
 from riderisk.llm.near_duplicates import near_duplicates
 from riderisk.llm.packing import pack_documents
 from riderisk.llm.quality_rules import quality_rules, words
 from riderisk.llm.repeated_passages import remove_repeats
+from riderisk.llm.toxicity import score_toxicity
+from riderisk.llm.url_rules import url_verdicts
+
+#: Host, path and action of the rules for pages.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +53,22 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents in sequences of 1024 tokens; ``TOKENIZER_DIR`` names the vocabulary folder."""
     return pack_documents(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document, learned without every fourth document by id checksum."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = table(spark, folder, "labels").where(~held_out)
+    return score_toxicity(table(spark, folder, "documents"), labels).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block each page, by the longest rule that fits its url."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
+    return url_verdicts(table(spark, folder, "pages"), rules)
+
+
+def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited text, and how alike they are."""
+    return compare_with_edits(table(spark, folder, "documents"))
