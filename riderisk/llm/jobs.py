@@ -13,6 +13,7 @@ from riderisk.llm.near_duplicates import near_duplicates
 from riderisk.llm.packing import pack_documents
 from riderisk.llm.quality_rules import quality_rules, words
 from riderisk.llm.repeated_passages import remove_repeats
+from riderisk.llm.suffix_arrays import cut_repeated_bytes
 from riderisk.llm.toxicity import score_toxicity
 from riderisk.llm.url_rules import url_verdicts
 
@@ -72,3 +73,9 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of each document and of an edited text, and how alike they are."""
     return compare_with_edits(table(spark, folder, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from each document as part of repeated 400-byte strings, and a digest of the rest."""
+    return cut_repeated_bytes(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
