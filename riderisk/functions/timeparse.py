@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO wall clock: yyyy-MM-dd, a space or 'T', HH:mm:ss, optional fractional seconds.
-ISO_WALLCLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+ISO_WALLCLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 # Collision date as exported: MM/dd/yyyy.
-US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # Collision time: H:mm or HH:mm, hour 0-23, minute 00-59.
-CLOCK_TIME = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
+CLOCK_TIME = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -256,8 +256,12 @@ def histogram(df: DataFrame, col: str, bins: int = 30, count_name: str = "count"
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
     rng = rng.select("_lo", "_hi", ((F.col("_hi") - F.col("_lo")) / F.lit(float(bins))).alias("_w"))
     binned = with_scalars(counts, rng).select(
-        F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int") + 1,
-                F.lit(bins)).alias("bin"), "_c")
+        "_v", "_lo", "_w", "_c", F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int").alias("_b"))
+    # The quotient can fall on the wrong side of an edge by rounding, so the edges themselves decide.
+    below = (F.col("_v") < F.col("_lo") + F.col("_b") * F.col("_w")).cast("int")
+    above = (F.col("_v") >= F.col("_lo") + (F.col("_b") + 1) * F.col("_w")).cast("int")
+    binned = binned.select(
+        F.greatest(F.lit(1), F.least(F.lit(bins), F.col("_b") + 1 - below + above)).alias("bin"), "_c")
     per_bin = binned.groupBy("bin").agg(F.sum("_c").alias("_n"))
     axis = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     edges = with_scalars(axis, rng).select(
@@ -401,9 +405,13 @@ def portfolio_inputs(priced: DataFrame, months: Column | None = None,
         (months if months is not None else F.count_distinct("source_archive")).alias("months"))
 
 
-def business_case(inputs: DataFrame, assumptions: dict[str, float] | None = None) -> DataFrame:
+def business_case(inputs: DataFrame, assumptions: dict[str, float] | None = None,
+                  rides_per_year: float = 1.0) -> DataFrame:
     """Yearly written premium, claims, costs, ratios and net contribution from the volume row.
 
+    The yearly losses are spread over ``priced_trips`` times ``rides_per_year``: 1 if the rides
+    stand for a year, 12 if they are those of one month.
+
     Ratios over an empty ride set (no rides, no months, no premium) are null, not an error.
     """
     a = dict(PORTFOLIO_DEFAULTS, **(assumptions or {}))
@@ -415,7 +423,7 @@ def business_case(inputs: DataFrame, assumptions: dict[str, float] | None = None
     total_losses = L(a["city_bike_crashes"]) * L(a["trip_share"]) * L(a["claim_rate"]) * L(a["payout"])
     out = (inputs
            .withColumn("total_losses", total_losses)
-           .withColumn("expected_loss_per_trip", div(F.col("total_losses"), F.col("priced_trips")))
+           .withColumn("expected_loss_per_trip", div(F.col("total_losses"), F.col("priced_trips") * L(rides_per_year)))
            .withColumn("implied_loss_ratio", div(F.col("expected_loss_per_trip"), F.col("mean_premium")))
            .withColumn("casual_share", div(F.col("casual_trips"), F.col("priced_trips")))
            .withColumn("annual_insured", div((F.col("casual_trips") * L(a["opt_in_casual"])
@@ -461,4 +469,4 @@ def station_premium_monitor(priced: DataFrame, tiers: DataFrame) -> DataFrame:
 def monthly_business_case(priced: DataFrame, assumptions: dict[str, float] | None = None) -> DataFrame:
     """The business case of each monthly archive on its own, annualised from one month."""
     inputs = portfolio_inputs(priced, F.lit(1).cast("bigint"), by=["source_archive"])
-    return business_case(inputs, assumptions)
+    return business_case(inputs, assumptions, rides_per_year=12.0)

@@ -504,9 +504,9 @@ r0 AS (SELECT min(v) AS lo0, max(v) AS hi0 FROM v),
 r1 AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5::DOUBLE ELSE lo0 END AS lo,
               CASE WHEN lo0 = hi0 THEN hi0 + 0.5::DOUBLE ELSE hi0 END AS hi FROM r0),
 rg AS (SELECT lo, hi, (hi - lo) / 30.0::DOUBLE AS w FROM r1),
-b AS (SELECT least(CAST(floor((v.v - rg.lo) / rg.w) AS INTEGER) + 1, 30) AS bin, count(*) AS n
-      FROM v, rg GROUP BY 1),
-ax AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 31))
+ax AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 31)),
+b AS (SELECT ax.bin, count(*) AS n FROM v, rg, ax
+      WHERE v.v >= rg.lo + (ax.bin - 1) * rg.w AND (v.v < rg.lo + ax.bin * rg.w OR ax.bin = 30) GROUP BY 1)
 SELECT ax.bin, rg.lo + (ax.bin - 1) * rg.w AS lower, rg.lo + ax.bin * rg.w AS upper,
   CAST(coalesce(b.n, 0) AS BIGINT) AS {count_name}
 FROM ax CROSS JOIN rg LEFT JOIN b ON b.bin = ax.bin""")
@@ -663,7 +663,7 @@ MONTHLY_BUSINESS_CASE_SQL = _q("""
     count(*) FILTER (WHERE member_casual = 'member') AS member_trips, avg(premium_usd) AS mean_premium,
     1 AS months FROM priced GROUP BY source_archive),
 c AS (SELECT *, 6700.0::DOUBLE * 0.10::DOUBLE * 0.50::DOUBLE * 5000.0::DOUBLE AS total_losses FROM b),
-d AS (SELECT *, total_losses / priced_trips AS expected_loss_per_trip FROM c),
+d AS (SELECT *, total_losses / (priced_trips * 12.0::DOUBLE) AS expected_loss_per_trip FROM c),
 e AS (SELECT *, expected_loss_per_trip / mean_premium AS implied_loss_ratio,
     casual_trips::DOUBLE / priced_trips AS casual_share,
     (casual_trips * 0.30::DOUBLE + member_trips * 0.10::DOUBLE) * 12.0::DOUBLE / months AS annual_insured FROM d),

@@ -17,6 +17,7 @@ import posixpath
 import sys
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,9 @@ _TEXT_SCHEMA = ", ".join(f"{c} string" for c in CSV_TRIP_COLUMNS) + \
 
 def _open(path: str):
     import pyarrow.fs as pafs
-    fs, inner = pafs.FileSystem.from_uri(path)
+    from urllib.parse import quote
+    uri = quote(path.replace("s3a://", "s3://", 1), safe=":/")
+    fs, inner = pafs.FileSystem.from_uri(uri)
     return fs.open_input_file(inner)
 
 
@@ -62,7 +65,7 @@ def _stream_members(batches):
     names = CSV_TRIP_COLUMNS
     convert = pacsv.ConvertOptions(
         column_types={c: pa.string() for c in names}, include_columns=names,
-        include_missing_columns=True, strings_can_be_null=True, quoted_strings_can_be_null=False)
+        include_missing_columns=True, null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False)
     for batch in batches:
         for path, member in zip(batch.column("archive_path").to_pylist(),
                                 batch.column("member").to_pylist()):
@@ -83,7 +86,9 @@ def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
     """Paths of the archives matching a glob; fails when nothing matches."""
     try:
         paths = spark.read.format("binaryFile").load(pattern).select(F.col("path").alias("archive_path"))
-    except Exception as err:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"no ride archive matches {pattern}") from err
     if paths.isEmpty():
         raise FileNotFoundError(f"no ride archive matches {pattern}")

@@ -65,14 +65,18 @@ def read_header_csv(spark: SparkSession, path: str, headers: dict[str, str],
     return raw.select(*cols).select(*types.keys())
 
 
-def read_crash_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Collision export CSV files at ``path``, columns picked by header name."""
-    return read_header_csv(spark, path, CRASH_HEADERS, CRASH_COLUMNS)
+def read_crash_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Collision export CSV files at ``path``, columns picked by header name.
+
+    Free text may hold quoted line breaks, so one task reads each file; keep a large export as
+    several files, or switch ``multi_line`` off for one without line breaks.
+    """
+    return read_header_csv(spark, path, CRASH_HEADERS, CRASH_COLUMNS, multi_line)
 
 
-def read_vehicle_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Vehicle export CSV files at ``path``, columns picked by header name."""
-    return read_header_csv(spark, path, VEHICLE_HEADERS, VEHICLE_COLUMNS)
+def read_vehicle_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Vehicle export CSV files at ``path``, read like collision exports."""
+    return read_header_csv(spark, path, VEHICLE_HEADERS, VEHICLE_COLUMNS, multi_line)
 
 
 def read_trip_csv(spark: SparkSession, path: str, archive: str | None = None,

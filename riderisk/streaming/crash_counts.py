@@ -5,11 +5,12 @@ table is a fixed dimension (stream-static left join on distinct collision ids).
 The running counts live in Spark's state store under the checkpoint folder, so a
 stopped query restarts where it left off: files already processed are recorded in
 the source log and are never counted twice. Each micro-batch writes the complete,
-at most 168-row, count table (an idempotent overwrite).
+at most 168-row, count table to a folder of its own, and readers take the newest.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,8 @@ def start_week_counts(crashes: DataFrame, vehicles: DataFrame, out: str, checkpo
     bike = C.bike_crashes(C.clean_crashes(crashes, vehicles))
     counts = M.crash_week_counts(bike)
 
-    def write_snapshot(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     return (counts.writeStream.outputMode("complete")
             .option("checkpointLocation", checkpoint)
@@ -48,8 +49,12 @@ def read_week_counts(spark: SparkSession, out: str) -> DataFrame:
     """All 168 cells from the latest snapshot, 0 where no crash was counted."""
     cells = M.week_cells(spark)
     try:
-        counts = spark.read.parquet(out)
-    except Exception:
+        snapshots = spark.read.parquet(out)
+        newest = snapshots.agg(F.max("batch")).first()[0]
+        counts = snapshots.where(F.col("batch") == newest).drop("batch")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         counts = spark.createDataFrame([], "hour int, dow int, accident_count bigint")
     return (cells.join(F.broadcast(counts), ["hour", "dow"], "left")
             .select("hour", "dow", F.coalesce(F.col("accident_count"), F.lit(0))
@@ -59,7 +64,7 @@ def read_week_counts(spark: SparkSession, out: str) -> DataFrame:
 def streaming_crash_week_counts(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Run the counting stream over ``folder/crashes.parquet`` to completion and return the grid."""
     base = (work_dir or scratch_path(spark, "crash-stream")).rstrip("/")
-    stream = crash_stream(spark, folder, "crashes.parquet")
+    stream = crash_stream(spark, f"{folder.rstrip('/')}/[c]rashes.parquet")
     query = start_week_counts(stream, read_vehicles(spark, folder), f"{base}/counts",
                               f"{base}/checkpoint")
     query.awaitTermination()

@@ -50,7 +50,7 @@ def ride_quote_stream(spark: SparkSession, folder: str, work_dir: str | None = N
     trips = read_trips(spark, folder)
     fitted = PL.fit_factors(trips, PL.clean_crashes(spark, folder))
     saved = PL.save_factors(fitted, f"{base}/factors")
-    query = start_quotes(trip_stream(spark, folder, "trips.parquet"), saved,
+    query = start_quotes(trip_stream(spark, f"{folder.rstrip('/')}/[t]rips.parquet"), saved,
                          f"{base}/quotes", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/quotes")
