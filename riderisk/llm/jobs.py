@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riderisk.llm.co_training import score_quality
 from riderisk.llm.fingerprints import compare_with_edits
 from riderisk.llm.mixing import mixing_rates
 from riderisk.llm.near_duplicates import near_duplicates
@@ -79,3 +80,8 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
     """Bytes removed from each document as part of repeated 400-byte strings, and a digest of the rest."""
     return cut_repeated_bytes(table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document from two classifiers that taught each other."""
+    return score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
