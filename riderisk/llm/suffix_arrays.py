@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from riderisk.llm.occurrences import elsewhere, keyed
 from riderisk.llm.repeated_passages import cover, spread, with_places
-from riderisk.llm.scan import Texts, groups, rolling, slices, within
+from riderisk.llm.scan import Texts, rolling, slices, within
 from riderisk.session import materialize
 
 ANCHOR = 48
 SHARD_BYTES = 2 << 20
 SMALL_ALPHABET = 1024
+ROWS = 4096
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, sigma: int) -> np.ndarray:
@@ -101,9 +102,10 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, smaller, seeds, int(text.max()) + 1)
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def common_prefixes(text: np.ndarray, order: np.ndarray, stop: int = -1) -> tuple[np.ndarray, np.ndarray]:
     """For each position, the suffix before it in ``order`` and the length of their common prefix.
 
+    The symbol ``stop`` matches nothing, so no prefix runs past it into the next part of the text.
     Where the symbols before both suffixes agree, the length is one less than that of the position
     before, so only the other positions are compared.
     """
@@ -111,7 +113,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np
     previous = np.full(n, -1)
     previous[order[1:]] = order[:-1]
     at = np.arange(n)
-    fresh = (previous <= 0) | (at == 0) | (text[at - 1] != text[previous - 1])
+    fresh = (previous <= 0) | (at == 0) | (text[at - 1] != text[previous - 1]) | (text[at - 1] == stop)
     fresh[1:] |= previous[:-1] < 0
     lengths = np.zeros(n, np.int64)
     open_ = np.flatnonzero(fresh & (previous >= 0))
@@ -120,7 +122,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np
         a, b = open_ + step, previous[open_] + step
         inside = (a < n) & (b < n)
         open_, a, b = open_[inside], a[inside], b[inside]
-        open_ = open_[text[a] == text[b]]
+        a, b = text[a], text[b]
+        open_ = open_[(a == b) & (a != stop)]
         step += 1
         lengths[open_] = step
     source = np.maximum.accumulate(np.where(fresh, at, 0))
@@ -132,7 +135,7 @@ def repeated_starts(parts: list[bytes], window: int) -> list[np.ndarray]:
     sizes = np.array([len(p) + 1 for p in parts])
     text = np.frombuffer(b"\xff".join(parts) + b"\xff", np.uint8)
     order = suffix_array(text)
-    previous, lengths = common_prefixes(text, order)
+    previous, lengths = common_prefixes(text, order, stop=0xFF)
     found = np.zeros(len(text), bool)
     long_ = np.flatnonzero(lengths >= window)
     found[long_] = found[previous[long_]] = True
@@ -166,7 +169,8 @@ def cut_repeated_bytes(documents: DataFrame, window: int = 400) -> DataFrame:
     A byte goes if a string of ``window`` bytes that covers it also starts anywhere else, in the
     same document or another; every occurrence goes, and strings are judged on the input. A null
     text counts as empty, and a repeated row as another document. ``n_spans`` counts maximal
-    removed runs. All strings with one anchor are sorted in one task.
+    removed runs. All different strings with one anchor
+    are sorted in one task.
     """
     texts = keyed(documents)
     shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -198,24 +202,38 @@ def cut_repeated_bytes(documents: DataFrame, window: int = 400) -> DataFrame:
                 ["shard", "anchor", "key", "start", "part"])
 
     def repeats(batches):
-        held: list[tuple[int, int, bytes]] = []
-        size = 0
+        # Equal strings are sorted once, however many documents share them.
+        held: dict[bytes, list[tuple[int, int]]] = {}
+        size, last = 0, None
 
         def flush():
-            found = repeated_starts([p for _, _, p in held], window)
-            rows = [(k, (s + f).astype(np.int32)) for (k, s, _), f in zip(held, found) if len(f)]
+            rows = []
+            for (part, owners), found in zip(held.items(), repeated_starts(list(held), window)):
+                if len(owners) > 1:
+                    found = np.arange(len(part) - window + 1)
+                for key, start in owners if len(found) else ():
+                    rows.append((key, (start + found).astype(np.int32)))
+                    if len(rows) == ROWS:
+                        yield places(rows)
+                        rows = []
+            yield places(rows)
+
+        def places(rows):
             return pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int64()),
                                                pa.array([f for _, f in rows], pa.list_(pa.int32()))], ["key", "places"])
 
-        for group in groups(batches, ["anchor"]):
-            if group.num_rows > 1:
-                held += zip(*(group[c].to_pylist() for c in ("key", "start", "part")))
-                size += group["part"].nbytes
-            if size > SHARD_BYTES:
-                yield flush()
-                held, size = [], 0
+        for batch in batches:
+            for anchor, key, start, part in zip(*(batch.column(c).to_pylist() for c in ("anchor", "key", "start", "part"))):
+                if anchor != last and size > SHARD_BYTES:
+                    yield from flush()
+                    held, size = {}, 0
+                last = anchor
+                if part not in held:
+                    held[part] = []
+                    size += len(part)
+                held[part].append((key, start))
         if held:
-            yield flush()
+            yield from flush()
 
     def cut(batches):
         for part in slices(batches):
