@@ -144,6 +144,16 @@ def repeated_starts(parts: list[bytes], window: int) -> list[np.ndarray]:
     return [np.flatnonzero(found[a:max(a, b - window)]) for a, b in zip(starts, ends)]
 
 
+def covering(starts: np.ndarray, window: int) -> np.ndarray:
+    """The fewest of the ascending ``starts`` whose windows cover the same bytes as all: in each run of
+    consecutive ones the first, every ``window``-th after it and the last."""
+    if not len(starts):
+        return starts
+    first = np.concatenate([[True], np.diff(starts) != 1])
+    since = starts - starts[first][np.cumsum(first) - 1]
+    return starts[(since % window == 0) | np.append(first[1:], True)]
+
+
 def _anchors(t: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts of all windows inside documents, the place of each one's anchor, and hashes of all runs."""
     hashes = rolling(t.byte_codes(), ANCHOR)
@@ -209,8 +219,7 @@ def cut_repeated_bytes(documents: DataFrame, window: int = 400) -> DataFrame:
         def flush():
             rows = []
             for (part, owners), found in zip(held.items(), repeated_starts(list(held), window)):
-                if len(owners) > 1:
-                    found = np.arange(len(part) - window + 1)
+                found = covering(found if len(owners) == 1 else np.arange(len(part) - window + 1), window)
                 for key, start in owners if len(found) else ():
                     rows.append((key, (start + found).astype(np.int32)))
                     if len(rows) == ROWS:

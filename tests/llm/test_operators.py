@@ -16,7 +16,7 @@ from riderisk.llm.packing import cutting_patterns, pack_documents
 from riderisk.llm.quality_rules import quality_rules
 from riderisk.llm.co_training import score_quality
 from riderisk.llm.repeated_passages import remove_repeats
-from riderisk.llm.suffix_arrays import cut_repeated_bytes, suffix_array
+from riderisk.llm.suffix_arrays import common_prefixes, covering, cut_repeated_bytes, suffix_array
 from riderisk.llm.toxicity import score_toxicity
 from riderisk.llm.url_rules import url_verdicts
 
@@ -95,6 +95,25 @@ def test_suffix_array_sorts_suffixes():
         assert list(suffix_array(np.frombuffer(text, np.uint8))) == sorted(range(size), key=lambda i: text[i:])
 
 
+def test_common_prefixes_end_at_the_stop_symbol():
+    text = np.frombuffer(b"abcab|" * 6 + b"xabca|", np.uint8)
+    order = suffix_array(text)
+    previous, lengths = common_prefixes(text, order, stop=ord("|"))
+    for at, (other, n) in enumerate(zip(previous, lengths)):
+        expected = 0
+        while (other >= 0 and max(at, other) + expected < len(text) and text[at + expected] != ord("|")
+               and text[at + expected] == text[other + expected]):
+            expected += 1
+        assert n == expected
+
+
+def test_few_windows_cover_what_all_cover():
+    for starts in ([], [3], [0, 1, 2, 9], [*range(5, 40), 44, *range(60, 65)]):
+        few = covering(np.array(starts, np.int64), 5)
+        assert {b for s in starts for b in range(s, s + 5)} == {b for s in few for b in range(s, s + 5)}
+        assert len(few) <= len(starts)
+
+
 def test_near_duplicates_match_brute_force(documents, empty, rows):
     def shingles(text):
         w = WORD.findall((text or "").lower())
