@@ -25,33 +25,29 @@ def _buckets(part: pa.RecordBatch) -> tuple[Texts, np.ndarray]:
     return t, (t.word_hashes() >> np.uint64(49)).astype(np.int64)
 
 
-def fit_domains(labelled: DataFrame, max_labelled: int = 20_000) -> tuple[list[str], np.ndarray]:
+def fit_domains(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Domain names and the log-probability of each word bucket in each domain.
 
-    ``labelled`` has ``text`` and ``domain``. At most ``max_labelled`` rows are used, taken in hash
-    order; rows without a domain are left out.
+    ``labelled`` has ``text`` and ``domain``. Words are counted over all its rows; those without a
+    domain are left out.
     """
     rows = labelled.where("domain is not null").select("domain", "text")
-    sample = rows.orderBy(F.xxhash64("domain", "text")).limit(max_labelled)
     names = sorted(r["domain"] for r in rows.select("domain").distinct().collect())
+    place = {n: i for i, n in enumerate(names)}
 
     def count(batches):
-        totals: dict[str, np.ndarray] = {}
+        totals = np.zeros(len(place) * BUCKETS, np.int64)
         for part in slices(batches):
             t, buckets = _buckets(part)
-            for domain, a, b in zip(part.column("domain").to_pylist(), t.bounds[:-1], t.bounds[1:]):
-                totals[domain] = totals.get(domain, 0) + np.bincount(buckets[a:b], minlength=BUCKETS)
-        for domain, n in totals.items():
-            at = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array([domain] * len(at), pa.string()), pa.array(at), pa.array(n[at])],
-                                             ["domain", "bucket", "n"])
-
-    counts = np.ones((BUCKETS, max(1, len(names))))
-    found = (sample.mapInArrow(count, "domain string, bucket long, n long")
-             .groupBy("domain", "bucket").agg(F.sum("n").alias("n")).toArrow())
-    place = {n: i for i, n in enumerate(names)}
-    np.add.at(counts, (np.asarray(found["bucket"], np.int64), [place[d] for d in found["domain"].to_pylist()]),
-              np.asarray(found["n"], np.float64))
+            domains = np.array([place[d] for d in part.column("domain").to_pylist()], np.int64)
+            totals += np.bincount(np.repeat(domains, np.diff(t.bounds)) * BUCKETS + buckets, minlength=len(totals))
+        at = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(totals[at])], ["cell", "n"])
+
+    counts = np.ones((max(1, len(names)), BUCKETS))
+    found = rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts.ravel()[np.asarray(found["cell"], np.int64)] += np.asarray(found["n"], np.float64)
+    counts = counts.T
     return names, np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
