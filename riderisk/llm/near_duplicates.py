@@ -166,6 +166,15 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one document of each group of near duplicates, the one with the smallest id."""
-    kept = near_duplicates(documents, width, percent).where("not kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` with one row of each group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by a 64-bit hash of id and text, so rows that share an id are judged each by
+    its own text, and of rows with equal id and text one stays. A null id comes after all others.
+    """
+    rows = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+    ids = rows.select("_row", "doc_id").dropDuplicates(["_row"])
+    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = (found.select(F.col("doc_id").alias("_row"), "component_id").dropDuplicates(["_row"]).join(ids, "_row")
+            .groupBy("component_id").agg(best.alias("_row")).select("_row"))
+    return rows.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(documents.columns)

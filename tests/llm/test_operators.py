@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from riderisk.llm.components import connected_components
 from riderisk.llm.fingerprints import combine, compare_with_edits, fingerprint
 from riderisk.llm.mixing import mix_documents, mixing_rates
@@ -132,6 +133,27 @@ def test_near_duplicates_match_brute_force(documents, empty, rows):
     assert {r["doc_id"] for r in drop_near_duplicates(documents).collect()} == set(range(13)) - {1, 2}
 
 
+def test_one_row_of_repeated_and_null_ids_stays(spark):
+    text, other = prose(20, 80), prose(21, 80)
+    table = spark.createDataFrame([(1, text), (1, text), (None, other), (None, other), (2, prose(22, 80)), (3, prose(23, 80)),
+                                   (3, prose(22, 80)), (None, text + " more")], "doc_id long, text string").repartition(3)
+    got = [(r["doc_id"], r["text"]) for r in drop_near_duplicates(table).collect()]
+    assert sorted(got, key=str) == sorted([(1, text), (None, other), (2, prose(22, 80)), (3, prose(23, 80))], key=str)
+
+
+def test_corpus_keeps_the_text_of_repeated_rows(spark, tmp_path):
+    texts = {i: prose(100 + i, 80) for i in range(6)}
+    rows = [(i, t, "en", "s", len(t)) for i, t in texts.items()]
+    nameless = (None, prose(200, 80), "en", "s", 0)
+    spark.createDataFrame([*rows, rows[0], rows[0], nameless, nameless], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 0) for i in texts], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    tokens: dict = {}
+    for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        tokens[r["doc_id"]] = tokens.get(r["doc_id"], 0) + r["length"]
+    assert set(tokens) == {*texts, None}
+    assert min(tokens.values()) > 80
+
+
 def test_components_follow_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 85), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
