@@ -15,7 +15,7 @@ from riderisk.llm.mixing import mix_documents, mixing_rates
 from riderisk.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from riderisk.llm.packing import cutting_patterns, pack_documents
 from riderisk.llm.quality_rules import quality_rules
-from riderisk.llm.co_training import score_quality
+from riderisk.llm.co_training import FACTS, WORDS, Rows, pack, score_quality, surest
 from riderisk.llm.repeated_passages import remove_repeats
 from riderisk.llm.suffix_arrays import common_prefixes, covering, cut_repeated_bytes, suffix_array
 from riderisk.llm.toxicity import score_toxicity
@@ -229,3 +229,17 @@ def test_classifiers_hold_on_unseen_rows(spark, empty):
         wins = np.mean([(a > b) == (positive == 0) for a in toxic for b in clean])
         assert wins > 0.9
     assert score_toxicity(empty, labels).count() == score_quality(empty, labels).count() == 0
+
+
+def test_all_unlabelled_rows_can_be_taught(spark):
+    table = spark.createDataFrame([(i, prose(i, 5 + i % 40), "en", "s", 0) for i in range(4000)], SCHEMA).repartition(3)
+    rows = pack(table.drop("n_chars")).cache()
+    r = np.random.default_rng(3)
+    lessons: list = []
+    for taught in (400, 800):
+        weights = [r.normal(size=WORDS), r.normal(size=FACTS)]
+        lessons = [*lessons, (weights, surest(rows, weights, lessons, 0.1))]
+        parts = [part.teach(lessons) for part in Rows.read(rows.toArrow().to_batches())]
+        assert sum(len(p.sizes) for p in parts) == 4000
+        for view in (0, 1):
+            assert taught <= sum((p.labels[view] >= 0).sum() for p in parts) <= 1.1 * taught
