@@ -9,6 +9,7 @@ logistic curve fitted on labelled documents turns the saving into a score.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riderisk.llm.near_duplicates import shingle_sets, signature
 from riderisk.llm.scan import slices
 
 WINDOW = 48
@@ -53,6 +55,19 @@ def saving(text: str, toxic: bytes, ordinary: bytes) -> float:
     return sum(found) / BEST
 
 
+def near_copies(texts: list[str], percent: int = 80) -> Iterator[bool]:
+    """Whether each text shares ``percent`` of all distinct words with an earlier text that is no copy itself."""
+    known: dict[int, list[np.ndarray]] = {}
+    for text in texts:
+        found = next(shingle_sets(pa.array([text]), 1))
+        keys = signature(found).tolist() if len(found) else []
+        alike = {id(k): k for key in keys for k in known.get(key, ())}.values()
+        copy = any(100 * (both := len(np.intersect1d(found, k, assume_unique=True))) >= percent * (len(found) + len(k) - both) for k in alike)
+        for key in () if copy else keys:
+            known.setdefault(key, []).append(found)
+        yield copy
+
+
 def train(texts: list[str], toxic: list[int], size: int = 16 << 10,
           share: float = 0.005) -> tuple[bytes, bytes]:
     """Dictionary contents for toxic and for ordinary text.
@@ -62,16 +77,16 @@ def train(texts: list[str], toxic: list[int], size: int = 16 << 10,
     the most telling last. Beginnings also match inflected forms. Near copies count once.
     """
     seen, common = [Counter(), Counter()], Counter()
-    copies = set()
-    for text, label in zip(texts, toxic):
-        found = set(text.lower().encode("utf-8", "replace").split())
-        if (some := tuple(sorted(found)[:3])) in copies:
+    counted = [0, 0]
+    for text, label, copy in zip(texts, toxic, near_copies(texts)):
+        if copy:
             continue
-        copies.add(some)
+        found = set(text.lower().encode("utf-8", "replace").split())
+        counted[label] += 1
         seen[label].update({w[:k] for w in found for k in range(4, 11) if len(w) >= k})
         if not label:
             common.update(found)
-    n = [max(1, toxic.count(0)), max(1, toxic.count(1))]
+    n = [max(1, c) for c in counted]
     gain = {w: (c - 2 * c ** 0.5) / n[1] - 4 * (seen[0][w] + 1) / n[0] for w, c in seen[1].items()}
     telling = b" ".join(sorted((w for w in gain if gain[w] > share), key=lambda w: (gain[w], w)))[-size:]
     base = b" ".join(w for w, _ in reversed(common.most_common(size // 8)))[-size:]

@@ -18,7 +18,7 @@ from riderisk.llm.quality_rules import quality_rules
 from riderisk.llm.co_training import FACTS, WORDS, Rows, pack, score_quality, surest
 from riderisk.llm.repeated_passages import remove_repeats
 from riderisk.llm.suffix_arrays import common_prefixes, covering, cut_repeated_bytes, suffix_array
-from riderisk.llm.toxicity import score_toxicity
+from riderisk.llm.toxicity import near_copies, score_toxicity, train
 from riderisk.llm.url_rules import url_verdicts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -243,3 +243,9 @@ def test_all_unlabelled_rows_can_be_taught(spark):
         assert sum(len(p.sizes) for p in parts) == 4000
         for view in (0, 1):
             assert taught <= sum((p.labels[view] >= 0).sum() for p in parts) <= 1.1 * taught
+
+
+def test_texts_with_the_same_first_words_all_count():
+    texts = [f"a aa aaa {prose(i, 60)}" + " nastyword" * (i % 2) for i in range(80)]
+    assert b"nastyword" in train(texts, [i % 2 for i in range(80)])[0]
+    assert list(near_copies([texts[0], texts[1], texts[0] + " more", "", ""])) == [False, False, True, False, False]
