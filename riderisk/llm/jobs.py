@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riderisk.llm.co_training import score_quality
+from riderisk.llm.fill_in_middle import fill_in_middle, original
 from riderisk.llm.fingerprints import compare_with_edits
 from riderisk.llm.mixing import mixing_rates
 from riderisk.llm.near_duplicates import near_duplicates
@@ -85,3 +86,10 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
 def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for each document from two classifiers that taught each other."""
     return score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document was cut for fill-in-the-middle training, and digests of the new and the rebuilt text."""
+    found = fill_in_middle(table(spark, folder, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                        F.sha2(original(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
