@@ -9,7 +9,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -19,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
+from riderisk.llm.packing import token_count
 from riderisk.llm.scan import slices
 
 OPEN, CLOSE = "<s>", "</s>"
@@ -92,22 +91,6 @@ def windows(turns: Iterable[tuple[str, str, int, bool]], budget: int, history: i
         yield head() + held, len(head()) + seen
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    found = Tokenizer.from_str(definition)
-    found.encode_special_tokens = True
-    return found
-
-
-def _tokens(texts: list[str], definition: str) -> list[int]:
-    """Token counts; a text of over a million characters is counted in parts."""
-    parts = [(i, t[a:a + PIECE]) for i, t in enumerate(texts) for a in range(0, len(t), PIECE)]
-    counts = [0] * len(texts)
-    for (i, _), found in zip(parts, _tokenizer(definition).encode_batch([p for _, p in parts], add_special_tokens=False)):
-        counts[i] += len(found)
-    return counts
-
-
 def _parted(conversations: DataFrame, turns: int) -> DataFrame:
     """Turns dealt to parts of their conversation, with what each part repeats of earlier ones.
 
@@ -175,7 +158,7 @@ def chat_windows(conversations: DataFrame, tokenizer: str, budget: int = 2048, h
         for batch in slices(batches):
             turns = [text if text is None else write_turn(role, text) for _, role, text in _stream([batch], "old role text")]
             yield from zip(_stream([batch], "conv_id part parts"), batch.column("role").to_pylist(), turns,
-                           _tokens([t or "" for t in turns], definition.value), batch.column("old").to_pylist())
+                           [token_count(t or "", definition.value) for t in turns], batch.column("old").to_pylist())
 
     def made(batches):
         for _, group in groupby(written(batches), key=lambda row: row[0][:2]):

@@ -47,6 +47,11 @@ def _ids(definition: str) -> _Ids:
     return _Ids(definition)
 
 
+def token_count(text: str, definition: str) -> int:
+    """How many ids a text has under the tokenizer of ``definition``, the content of its file."""
+    return sum(map(len, map(_ids(definition).__getitem__, _PIECE.findall(text)))) // 4
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, size: int) -> DataFrame:
     """Each document's ids and a closing 0, cut every ``size`` ids: ``start``, ``length`` and a CRC of the ids."""
     with open(tokenizer, encoding="utf-8") as f:
