@@ -24,6 +24,7 @@ LETTERS = "A-Za-zÀ-ÿ"
 _RUN, _GAP = re.compile(f"[{LETTERS}]+"), re.compile(f"[^{LETTERS}]")
 PIECE = 1 << 20
 HELD_WORDS = 200_000
+GROUPED_WORDS = 40_000
 
 
 def letter_runs(text: str):
@@ -179,7 +180,7 @@ def _near(items: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([words.take(both), words.take(other), n.take(other)], ["word", "near", "near_n"])
 
 
-def near_words(words: DataFrame, held: int = HELD_WORDS) -> DataFrame:
+def near_words(words: DataFrame, held: int = GROUPED_WORDS) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for all words that differ by one inserted, deleted or replaced letter.
 
     ``words`` holds distinct words of two letters or more with their counts ``n``. A task takes whole
