@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.functions import date_at_clock, clock_hour, iso_weekday, parse_us_date
+from riderisk.operators.joins import join_small
 
 # Calendar year kept by the cleaning step.
 DEFAULT_YEAR = 2025
@@ -142,6 +143,23 @@ def clean_crashes(crashes: DataFrame, vehicles: DataFrame, year: int = DEFAULT_Y
     return flagged.withColumn("is_bike_crash", wide_bike_test()).select(*CLEAN_COLUMNS)
 
 
+def one_report_each(reports: DataFrame) -> DataFrame:
+    """One row per collision: equal rows once, of different ones the largest by its columns in order."""
+    rest = [c for c in reports.columns if c != "collision_id"]
+    return (reports.groupBy("collision_id").agg(F.max(F.struct(*rest)).alias("_latest"))
+            .select(*(F.col("_latest")[c].alias(c) if c in rest else F.col(c) for c in reports.columns)))
+
+
+def without_reports(crashes: DataFrame, late: DataFrame) -> DataFrame:
+    """``crashes`` without the collisions that ``late`` reports again."""
+    return join_small(crashes, late.select("collision_id").distinct(), "collision_id", "left_anti")
+
+
+def with_late_reports(crashes: DataFrame, late: DataFrame) -> DataFrame:
+    """Both sets of raw collision rows; a late report replaces the row with its ``collision_id``."""
+    return without_reports(crashes, late).unionByName(one_report_each(late))
+
+
 def bike_crashes(clean: DataFrame) -> DataFrame:
     """Clean collisions that pass the wide five-test bicycle rule."""
     if "is_bike_crash" in clean.columns:

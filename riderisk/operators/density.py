@@ -19,6 +19,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riderisk.operators.weights import ride_count
 from riderisk.session import materialize
 
 # Number of points of each density curve.
@@ -34,11 +35,11 @@ def kde_by_group(df: DataFrame, group: str, value: str, groups: list[str],
     With ``bin_width`` the values are rounded to bins of that width before the kernel
     sum (an approximation); n, s, h and the x points still come from the exact values.
     """
-    vals = (df.where(F.col(group).isin(groups) & F.col(value).isNotNull())
-            .select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")))
+    vals = df.where(F.col(group).isin(groups) & F.col(value).isNotNull())
     # One pass over the rows: (group, value, count), stored because the statistics, the
     # kernel sums and the binning all read it.
-    freq = materialize(vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    freq = materialize(vals.groupBy(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
+                       .agg(ride_count(df).alias("_c")))
     stats = weighted_stats(freq, "_g", "_v", "_c")
     stats = stats.where((F.col("_n") >= 2) & (F.col("_s") > 0)).select(
         "_g", "_n", (F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h"),

@@ -84,8 +84,11 @@ def attach_rider(rides: DataFrame, rider: DataFrame, strict: bool = False,
 
 def raw_risk(rides: DataFrame, station_risk: DataFrame, grid: DataFrame, rider: DataFrame,
              strict_rider: bool = False) -> DataFrame:
-    """Rides with the three factors and their product. ``rides`` carry a parsed ``started_at``."""
-    timed = add_time_keys(rides)
+    """Rides or pricing cells with the three factors and their product.
+
+    ``rides`` carry ``hour_of_day`` and ``day_of_week``, or a parsed ``started_at``.
+    """
+    timed = rides if "hour_of_day" in rides.columns else add_time_keys(rides)
     with_station = attach_station_risk(timed, station_risk)
     with_time = attach_temporal(with_station, grid)
     with_rider = attach_rider(with_time, rider, strict_rider)
@@ -103,14 +106,24 @@ def pricing_cells(rides: DataFrame) -> DataFrame:
     return add_time_keys(rides).groupBy(*PRICING_CELL).agg(F.count(F.lit(1)).alias("rides"))
 
 
-def raw_risk_bounds_of_cells(cells: DataFrame, station_risk: DataFrame, grid: DataFrame,
-                             rider: DataFrame) -> DataFrame:
-    """Min and max raw risk over the pricing cells (equal to those over the rides)."""
-    with_station = attach_station_risk(cells, station_risk)
-    raw = attach_rider(attach_temporal(with_station, grid), rider).withColumn(
-        "trip_risk_raw", F.col("start_station_risk_score") * F.col("temporal_multiplier")
-        * F.col("rider_multiplier"))
-    return raw_risk_bounds(raw)
+def price_list(station_risk: DataFrame, grid: DataFrame, rider: DataFrame, bounds: DataFrame,
+               base: float = BASE_PREMIUM, risk_range: float = RISK_RANGE) -> DataFrame:
+    """Raw risk and premium of every station, hour, weekday and rider type of the saved model.
+
+    No ride is read: the 168 hours of the week are laid out for each station and rider type.
+    """
+    week = (station_risk.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
+            .withColumn("day_of_week", F.explode(F.sequence(F.lit(1), F.lit(7)))))
+    # The saved table has a row per rider type, a handful.
+    types = F.array(*(F.struct(F.lit(r["member_casual"]).cast("string").alias("member_casual"),
+                               F.lit(r["rider_multiplier"]).cast("double").alias("rider_multiplier"))
+                      for r in rider.select("member_casual", "rider_multiplier").collect()))
+    types = types.cast("array<struct<member_casual:string,rider_multiplier:double>>")
+    listed = attach_temporal(week, grid).withColumn("_type", F.explode(types))
+    raw = listed.select("station_id", "hour_of_day", "day_of_week", "_type.member_casual",
+                        (F.col("risk_score") * F.col("temporal_multiplier") * F.col("_type.rider_multiplier"))
+                        .alias("trip_risk_raw"))
+    return score_and_price(raw, bounds, base, risk_range).drop("trip_risk_score")
 
 
 def raw_risk_bounds(raw: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from riderisk.operators.joins import with_scalars
 from riderisk.session import materialize
 from riderisk.operators.quantiles import (LINEAR, NEAREST, exact_medians, grouped_quantiles,
                                           quantiles_from_counts, stacked)
+from riderisk.operators.weights import ride_count, ride_mean
 
 # Risk-tier colours for the map layer: low, medium, high.
 TIER_COLORS = {"low": "#2ecc71", "medium": "#f39c12", "high": "#e74c3c"}
@@ -249,7 +250,7 @@ def histogram(df: DataFrame, col: str, bins: int = 30, count_name: str = "count"
     """
     spark = df.sparkSession
     counts = materialize(df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v"))
-                         .agg(F.count(F.lit(1)).alias("_c")))
+                         .agg(ride_count(df).alias("_c")))
     rng = counts.agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"))
     rng = rng.select(
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
@@ -280,7 +281,7 @@ def describe_nearest(df: DataFrame, col: str) -> DataFrame:
     distinct values (whole cents), so everything else reads that small table.
     """
     from riderisk.operators.density import weighted_stats
-    counts = materialize(df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = materialize(df.groupBy(F.col(col).alias("_v")).agg(ride_count(df).alias("_c"))
                          .withColumn("_k", F.lit(0)))
     values = counts.where(F.col("_v").isNotNull())
     nulls = counts.agg(F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_c"))), F.lit(0))
@@ -297,7 +298,7 @@ def describe_nearest(df: DataFrame, col: str) -> DataFrame:
 
 def quartiles_by(df: DataFrame, keys: list[str], col: str, count_name: str = "rides") -> DataFrame:
     """Exact linear quartiles per group from one counting pass (ride scores repeat per pricing cell)."""
-    counts = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = df.groupBy(*keys, col).agg(ride_count(df).alias("_rows"))
     return quantiles_from_counts(counts, keys, col, "_rows", {"p25": 0.25, "p50": 0.5, "p75": 0.75},
                                  LINEAR, count_name)
 
@@ -316,17 +317,17 @@ def week_matrix(grid: DataFrame, hour: str, dow: str, value: str,
 def premium_grid(priced: DataFrame) -> DataFrame:
     """Mean premium and rides per (hour, weekday), null keys their own group."""
     return priced.groupBy("hour_of_day", "day_of_week").agg(
-        F.avg("premium_usd").alias("avg_premium"), F.count(F.lit(1)).alias("trips"))
+        ride_mean(priced, "premium_usd").alias("avg_premium"), ride_count(priced).alias("trips"))
 
 
 def factor_decomposition(priced: DataFrame) -> DataFrame:
     """Mean of each premium factor and of the premium, with rides, per (hour, weekday)."""
     return priced.groupBy("hour_of_day", "day_of_week").agg(
-        F.avg("start_station_risk_score").alias("avg_station_risk"),
-        F.avg("temporal_multiplier").alias("avg_temporal"),
-        F.avg("rider_multiplier").alias("avg_rider"),
-        F.avg("premium_usd").alias("avg_premium"),
-        F.count(F.lit(1)).alias("trip_count"))
+        ride_mean(priced, "start_station_risk_score").alias("avg_station_risk"),
+        ride_mean(priced, "temporal_multiplier").alias("avg_temporal"),
+        ride_mean(priced, "rider_multiplier").alias("avg_rider"),
+        ride_mean(priced, "premium_usd").alias("avg_premium"),
+        ride_count(priced).alias("trip_count"))
 
 
 FACTOR_MEASURES = ["avg_station_risk", "avg_temporal", "avg_rider", "avg_premium"]
@@ -352,8 +353,11 @@ def factor_week_matrix(factors: DataFrame) -> DataFrame:
 
 def trip_score_summary(priced: DataFrame) -> DataFrame:
     """Mean and sample deviation of ride scores; range of both multipliers."""
-    return priced.agg(F.avg("trip_risk_score").alias("score_mean"),
-                      F.stddev_samp("trip_risk_score").alias("score_std"),
+    mean = with_scalars(priced, priced.agg(ride_mean(priced, "trip_risk_score").alias("_mean")))
+    apart = F.col("trip_risk_score") - F.col("_mean")
+    scored = ride_count(priced, F.col("trip_risk_score").isNotNull())
+    return mean.agg(F.first("_mean").alias("score_mean"),
+                      F.when(scored > 1, F.sqrt(ride_mean(priced, apart * apart) * scored / (scored - 1))).alias("score_std"),
                       F.min("temporal_multiplier").alias("temporal_min"),
                       F.max("temporal_multiplier").alias("temporal_max"),
                       F.min("rider_multiplier").alias("rider_min"),
@@ -366,8 +370,8 @@ def tier_premium_summary(priced: DataFrame, tiers: DataFrame) -> DataFrame:
     t = tiers.select(F.col("station_id").alias("start_station_id"), "tier")
     joined = join_small(priced, t, "start_station_id", "left")
     counts = joined.groupBy("tier", "member_casual").agg(
-        F.count(F.lit(1)).alias("trips"), F.avg("premium_usd").alias("avg_premium"),
-        F.avg("trip_risk_score").alias("avg_trip_risk_score"))
+        ride_count(priced).alias("trips"), ride_mean(priced, "premium_usd").alias("avg_premium"),
+        ride_mean(priced, "trip_risk_score").alias("avg_trip_risk_score"))
     total = counts.agg(F.sum("trips").alias("_total"))
     return with_scalars(counts, total).select(
         "tier", "member_casual", "trips", "avg_premium", "avg_trip_risk_score",
@@ -390,19 +394,17 @@ PORTFOLIO_DEFAULTS = {
 }
 
 
-def portfolio_inputs(priced: DataFrame, months: Column | None = None,
-                     by: list[str] | None = None) -> DataFrame:
-    """Volumes from priced rides: trips by rider type, mean premium, months covered.
+def portfolio_inputs(priced: DataFrame, months: int, by: list[str] | None = None) -> DataFrame:
+    """Volumes from priced rides: trips by rider type, mean premium, and the months they cover.
 
-    One row, or one row per ``by`` group. ``months`` defaults to the number of distinct
-    monthly archives among the rides.
+    One row, or one row per ``by`` group.
     """
     return priced.groupBy(*(by or [])).agg(
-        F.count(F.lit(1)).alias("priced_trips"),
-        F.count_if(F.col("member_casual") == "casual").alias("casual_trips"),
-        F.count_if(F.col("member_casual") == "member").alias("member_trips"),
-        F.avg("premium_usd").alias("mean_premium"),
-        (months if months is not None else F.count_distinct("source_archive")).alias("months"))
+        ride_count(priced).alias("priced_trips"),
+        ride_count(priced, F.col("member_casual") == "casual").alias("casual_trips"),
+        ride_count(priced, F.col("member_casual") == "member").alias("member_trips"),
+        ride_mean(priced, "premium_usd").alias("mean_premium"),
+        F.lit(months).cast("bigint").alias("months"))
 
 
 def business_case(inputs: DataFrame, assumptions: dict[str, float] | None = None,
@@ -420,9 +422,8 @@ def business_case(inputs: DataFrame, assumptions: dict[str, float] | None = None
     def div(num, den):
         return F.try_divide(num.cast("double"), den.cast("double"))
 
-    total_losses = L(a["city_bike_crashes"]) * L(a["trip_share"]) * L(a["claim_rate"]) * L(a["payout"])
     out = (inputs
-           .withColumn("total_losses", total_losses)
+           .withColumn("total_losses", L(yearly_losses(a)))
            .withColumn("expected_loss_per_trip", div(F.col("total_losses"), F.col("priced_trips") * L(rides_per_year)))
            .withColumn("implied_loss_ratio", div(F.col("expected_loss_per_trip"), F.col("mean_premium")))
            .withColumn("casual_share", div(F.col("casual_trips"), F.col("priced_trips")))
@@ -430,22 +431,71 @@ def business_case(inputs: DataFrame, assumptions: dict[str, float] | None = None
                                               + F.col("member_trips") * L(a["opt_in_member"])) * L(12.0),
                                              F.col("months")))
            .withColumn("gwp", F.col("annual_insured") * F.col("mean_premium"))
-           .withColumn("claims", F.col("annual_insured") * F.col("expected_loss_per_trip"))
-           .withColumn("expenses", F.col("gwp") * L(a["variable_admin"]) + L(a["fixed_admin"]))
-           .withColumn("partner_fee", F.col("gwp") * L(a["revenue_share"]))
-           .withColumn("net", F.col("gwp") - F.col("claims") - F.col("expenses") - F.col("partner_fee"))
-           .withColumn("loss_ratio", div(F.col("claims"), F.col("gwp")))
-           .withColumn("combined_ratio", div(F.col("claims") + F.col("expenses"), F.col("gwp")))
-           .withColumn("margin", div(F.col("net"), F.col("gwp"))))
-    return out.drop("months")
-
-
-def portfolio_economics(priced: DataFrame, months: Column | None = None,
-                        assumptions: dict[str, float] | None = None) -> DataFrame:
+           .withColumn("claims", F.col("annual_insured") * F.col("expected_loss_per_trip")))
+    return with_costs(out, a).withColumn("margin", div(F.col("net"), F.col("gwp"))).drop("months")
+
+
+def with_costs(volumes: DataFrame, assumptions: dict[str, float] | None = None) -> DataFrame:
+    """Add costs, net contribution and ratios to rows with written premium ``gwp`` and ``claims``."""
+    a = dict(PORTFOLIO_DEFAULTS, **(assumptions or {}))
+    return (volumes
+            .withColumn("expenses", F.col("gwp") * F.lit(a["variable_admin"]) + F.lit(a["fixed_admin"]))
+            .withColumn("partner_fee", F.col("gwp") * F.lit(a["revenue_share"]))
+            .withColumn("net", F.col("gwp") - F.col("claims") - F.col("expenses") - F.col("partner_fee"))
+            .withColumn("loss_ratio", F.try_divide(F.col("claims"), F.col("gwp")))
+            .withColumn("combined_ratio", F.try_divide(F.col("claims") + F.col("expenses"), F.col("gwp"))))
+
+
+def yearly_losses(assumptions: dict[str, float] | None = None) -> float:
+    """Expected claims of a year over all rides, insured or not."""
+    a = dict(PORTFOLIO_DEFAULTS, **(assumptions or {}))
+    return a["city_bike_crashes"] * a["trip_share"] * a["claim_rate"] * a["payout"]
+
+
+def portfolio_economics(priced: DataFrame, months: int, assumptions: dict[str, float] | None = None) -> DataFrame:
     """One-row business case from priced rides (annual losses over the priced, part-year rides)."""
     return business_case(portfolio_inputs(priced, months), assumptions)
 
 
+def adverse_selection_stress(priced: DataFrame, months: int, assumptions: dict[str, float] | None = None,
+                             slices: int = 1000) -> DataFrame:
+    """The business case if cover is bought evenly, and if it is bought for the riskiest rides first.
+
+    Losses fall on rides in proportion to their raw risk. ``even`` insures every ride of a rider type
+    with its opt-in rate as weight. ``riskiest`` insures whole rides from the highest raw risk down
+    until as many are insured; rides tied at the cut share what is left. Sums over ``slices`` of the
+    risk range show where the cut lies, so that only rides of one slice and type are put in order
+    together. Rides without a raw risk are left out.
+    """
+    a = dict(PORTFOLIO_DEFAULTS, **(assumptions or {}))
+    rate = (F.when(F.col("member_casual") == "casual", F.lit(a["opt_in_casual"]))
+            .when(F.col("member_casual") == "member", F.lit(a["opt_in_member"])).otherwise(F.lit(0.0)))
+    levels = materialize(priced.where(F.col("trip_risk_raw").isNotNull())
+                         .groupBy("member_casual", "trip_risk_raw", "trip_risk_score", "premium_usd")
+                         .agg(ride_count(priced).alias("rides"))
+                         .withColumn("slice", F.floor(F.col("trip_risk_score") * slices)))
+    above = Window.partitionBy("member_casual").orderBy(F.desc("slice"))
+    slice_sums = materialize(levels.groupBy("member_casual", "slice").agg(F.sum("rides").alias("n")).select(
+        F.coalesce("member_casual", F.lit("")).alias("_type"), F.col("slice").alias("_slice"),
+        (F.sum("n").over(above) - F.col("n")).alias("riskier"),
+        F.sum("n").over(Window.partitionBy("member_casual")).alias("of_type")))
+    # At most ``slices`` rows per rider type.
+    placed = levels.join(F.broadcast(slice_sums), (F.coalesce("member_casual", F.lit("")) == F.col("_type"))
+                         & (F.col("slice") == F.col("_slice")))
+    within = Window.partitionBy("member_casual", "slice").orderBy(F.desc("trip_risk_raw"))
+    placed = placed.withColumn("riskier", F.col("riskier") + F.sum("rides").over(within) - F.col("rides"))
+    cut = F.greatest(F.lit(0.0), F.least(F.col("rides").cast("double"), rate * F.col("of_type") - F.col("riskier")))
+    weighted = placed.withColumn("insured", F.explode(F.array(
+        F.struct(F.lit("even").alias("scenario"), (rate * F.col("rides")).alias("weight")),
+        F.struct(F.lit("riskiest").alias("scenario"), cut.alias("weight")))))
+    total = levels.agg(F.sum(F.col("trip_risk_raw") * F.col("rides")).alias("_total"))
+    loss = F.when(F.col("_total") != 0, F.lit(yearly_losses(a)) * F.col("trip_risk_raw") / F.col("_total")).otherwise(0.0)
+    weight, year = F.col("insured.weight"), F.lit(12.0 / months if months else None).cast("double")
+    sums = with_scalars(weighted, total).groupBy("insured.scenario").agg(
+        (F.sum(weight) * year).alias("insured_trips"), (F.sum(weight * F.col("premium_usd")) * year).alias("gwp"),
+        (F.sum(weight * loss) * year).alias("claims"))
+    return with_costs(sums, a)
+
 
 def station_premium_monitor(priced: DataFrame, tiers: DataFrame) -> DataFrame:
     """Per start station: priced rides, casual share, mean and total premium, mean ride score.
@@ -455,12 +505,13 @@ def station_premium_monitor(priced: DataFrame, tiers: DataFrame) -> DataFrame:
     """
     from riderisk.operators.joins import join_small
     per_station = priced.groupBy(F.col("start_station_id").alias("station_id")).agg(
-        F.count(F.lit(1)).alias("priced_trips"),
-        F.avg(F.when(F.col("member_casual").isNotNull(),
-                     (F.col("member_casual") == "casual").cast("double"))).alias("casual_share"),
-        F.avg("premium_usd").alias("avg_premium"),
-        F.sum("premium_usd").alias("total_premium"),
-        F.avg("trip_risk_score").alias("avg_trip_risk_score"))
+        ride_count(priced).alias("priced_trips"),
+        ride_mean(priced, F.when(F.col("member_casual").isNotNull(),
+                                 (F.col("member_casual") == "casual").cast("double"))).alias("casual_share"),
+        ride_mean(priced, "premium_usd").alias("avg_premium"),
+        (F.sum(F.col("premium_usd") * F.col("rides")) if "rides" in priced.columns else F.sum("premium_usd"))
+        .alias("total_premium"),
+        ride_mean(priced, "trip_risk_score").alias("avg_trip_risk_score"))
     joined = join_small(per_station, tiers.select("station_id", "risk_score", "tier"), "station_id", "left")
     return joined.select("station_id", "tier", "risk_score", "priced_trips", "casual_share",
                          "avg_premium", "total_premium", "avg_trip_risk_score")
@@ -468,5 +519,5 @@ def station_premium_monitor(priced: DataFrame, tiers: DataFrame) -> DataFrame:
 
 def monthly_business_case(priced: DataFrame, assumptions: dict[str, float] | None = None) -> DataFrame:
     """The business case of each monthly archive on its own, annualised from one month."""
-    inputs = portfolio_inputs(priced, F.lit(1).cast("bigint"), by=["source_archive"])
+    inputs = portfolio_inputs(priced, 1, by=["source_archive"])
     return business_case(inputs, assumptions, rides_per_year=12.0)

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riderisk.functions import min_max_scaled, ratio_or_zero
+from riderisk.functions import haversine_km, mercator_x, mercator_y, min_max_scaled, ratio_or_zero
 from riderisk.operators.joins import join_small, with_scalars
+from riderisk.operators.spatial import DEFAULT_RADIUS, corridor_counts
+from riderisk.session import materialize
 
 # Weights of the three scaled measures in the local score, and its floor.
 LOCAL_WEIGHTS = {"bike_accident_count": 0.4, "cyclist_injuries": 0.4, "accident_count": 0.2}
@@ -32,16 +34,25 @@ def station_exposure(stations: DataFrame, pairs: DataFrame, scoring: DataFrame)
     crash_scoring_inputs, joined only when the pairs lack its columns. The pairs are
     aggregated per station first, then left-joined, so stations without crashes stay.
     """
+    return exposure_of_counts(stations, exposure_counts(pairs, scoring))
+
+
+def exposure_counts(pairs: DataFrame, scoring: DataFrame) -> DataFrame:
+    """The four crash measures of each station that has radius pairs; they add up over sets of crashes."""
     needed = ["is_bike", "cyclist_injuries", "persons_injured"]
     if all(c in pairs.columns for c in needed):
         per_pair = pairs
     else:
         per_pair = pairs.join(scoring.select("collision_id", *needed), "collision_id", "inner")
-    counts = per_pair.groupBy("station_id").agg(
+    return per_pair.groupBy("station_id").agg(
         F.count("collision_id").alias("accident_count"),
         F.count_if(F.col("is_bike")).alias("bike_accident_count"),
         F.sum("cyclist_injuries").alias("cyclist_injuries"),
         F.sum(F.coalesce(F.col("persons_injured"), F.lit(0))).alias("total_injuries"))
+
+
+def exposure_of_counts(stations: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every station with its four crash measures, zero where ``counts`` has none, and their ratios."""
     joined = stations.select("station_id").join(counts, "station_id", "left")
     filled = joined.select("station_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                            for c in EXPOSURE_COUNTS])
@@ -76,15 +87,20 @@ def trip_end_local_risk(destination_trips: DataFrame, local: DataFrame) -> DataF
         "ride_id", "start_station_id", "end_station_id", "end_local_risk")
 
 
-def destination_risk(local: DataFrame, trip_ends: DataFrame,
-                     local_weight: float = LOCAL_WEIGHT) -> DataFrame:
+def ride_pairs(destination_trips: DataFrame) -> DataFrame:
+    """Rides per start and end station: all that the destination scores need to know of them."""
+    return destination_trips.groupBy("start_station_id", "end_station_id").agg(F.count(F.lit(1)).alias("rides"))
+
+
+def destination_risk(local: DataFrame, pairs: DataFrame, local_weight: float = LOCAL_WEIGHT) -> DataFrame:
     """Mean end-station local risk per start station (own local risk without rides), then the blend.
 
-    The per-start-station mean is a partial aggregate (sum and count combine map-side),
-    so a hot start station costs one combined row per task, not a skewed shuffle.
+    ``pairs`` are the ``ride_pairs``, so new crashes change the scores without another pass over the rides.
     """
-    per_start = trip_ends.groupBy(F.col("start_station_id").alias("station_id")).agg(
-        F.count(F.lit(1)).alias("matched_trips"), F.avg("end_local_risk").alias("_mean_end"))
+    ends = local.select(F.col("station_id").alias("end_station_id"), F.col("local_risk_score").alias("end_local_risk"))
+    per_start = join_small(pairs, ends, "end_station_id").groupBy(F.col("start_station_id").alias("station_id")).agg(
+        F.sum("rides").alias("matched_trips"),
+        (F.sum(F.col("rides") * F.col("end_local_risk")) / F.sum("rides")).alias("_mean_end"))
     joined = local.join(per_start, "station_id", "left")
     matched = F.coalesce(F.col("matched_trips"), F.lit(0)).cast("bigint")
     dest = F.when(matched > 0, F.col("_mean_end")).otherwise(F.col("local_risk_score"))
@@ -109,14 +125,34 @@ STATION_RISK_COLUMNS = [
 def station_risk_table(catalog: DataFrame, exposure: DataFrame, dest: DataFrame) -> DataFrame:
     """The fourteen-column station risk table: catalog, exposure, local and blended scores.
 
-    A catalog station without usable coordinates has no nearby crashes (zero counts and
-    ratios) and no local score to blend.
+    A catalog station without usable coordinates has no score and is left out.
+    """
+    return (catalog.join(exposure, "station_id")
+            .join(dest.select("station_id", "local_risk_score", "destination_risk_score", "risk_score"), "station_id")
+            .select(*STATION_RISK_COLUMNS))
+
+
+def corridor_risk(pairs: DataFrame, stations: DataFrame, bike_points: DataFrame,
+                  radius: float = DEFAULT_RADIUS) -> DataFrame:
+    """Rides, nearby bicycle crashes and length of every ridden pair of different located stations.
+
+    ``pairs`` are ``ride_pairs``, ``bike_points`` bicycle crashes in map units. A crash counts if it lies
+    within ``radius`` map units of the straight line between the stations. Both directions share one
+    line, so its crashes are counted once.
     """
-    joined = (catalog.join(exposure, "station_id", "left")
-              .join(dest.select("station_id", "local_risk_score", "destination_risk_score",
-                                "risk_score"), "station_id", "left"))
-    ratios = ["bike_severity", "severity_score", "bike_accident_rate"]
-    return joined.select(*[
-        F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in EXPOSURE_COUNTS
-        else F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c in ratios
-        else F.col(c) for c in STATION_RISK_COLUMNS])
+    def end(name: str, x: str) -> DataFrame:
+        return stations.select(F.col("station_id").alias(name), F.col("latitude").alias(f"{x}_lat"),
+                               F.col("longitude").alias(f"{x}_lng"))
+
+    a, b = F.least("start_station_id", "end_station_id"), F.greatest("start_station_id", "end_station_id")
+    ridden = pairs.where("start_station_id <> end_station_id").withColumns({"a": a, "b": b})
+    lines = join_small(join_small(ridden.select("a", "b").distinct(), end("a", "a"), "a"), end("b", "b"), "b")
+    lines = materialize(lines.select(
+        "a", "b", haversine_km("a_lat", "a_lng", "b_lat", "b_lng").alias("length_km"), mercator_x("a_lng").alias("ax"),
+        mercator_y("a_lat").alias("ay"), mercator_x("b_lng").alias("bx"), mercator_y("b_lat").alias("by")))
+    counts = corridor_counts(lines.drop("length_km"), bike_points, radius)
+    crashes = F.coalesce("points", F.lit(0)).cast("bigint")
+    found = lines.select("a", "b", "length_km").join(counts, ["a", "b"], "left").withColumn("corridor_bike_crashes", crashes)
+    return ridden.join(found, ["a", "b"]).select(
+        "start_station_id", "end_station_id", F.col("rides").alias("trips"), "corridor_bike_crashes", "length_km",
+        F.try_divide(F.col("corridor_bike_crashes").cast("double"), F.col("length_km")).alias("crashes_per_km"))

@@ -79,6 +79,47 @@ def mercator_radius_pairs(stations: DataFrame, crashes: DataFrame, radius: float
             .select("station_id", "collision_id", F.sqrt(d2).alias("distance_m"), *carry))
 
 
+def corridor_counts(lines: DataFrame, points: DataFrame, radius: float = DEFAULT_RADIUS,
+                    cell: float = 2 * DEFAULT_RADIUS, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """For each straight line the number of points strictly closer to it than ``radius``; lines without any drop.
+
+    ``lines``: distinct (a, b) with the ends (ax, ay) and (bx, by); ``points``: (x, y). A line covers, in
+    each column of grid cells, the rows that it comes near while it is near that column. A point lies in
+    one cell, so it meets a line once at most; the exact distance then decides.
+    """
+    r, side = F.lit(float(radius)), float(cell)
+
+    def cells(low, high):
+        return F.sequence(F.floor((low - r) / side), F.floor((high + r) / side))
+
+    left, right = F.least("ax", "bx"), F.greatest("ax", "bx")
+    covered = lines.withColumn("_cx", F.explode(cells(left, right)))
+    # Where the line enters and leaves the column, widened by the radius; an upright line stays whole.
+    width = F.col("bx") - F.col("ax")
+
+    def height(x):
+        along = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(x - F.col("ax"), width)))
+        return F.col("ay") + along * (F.col("by") - F.col("ay"))
+
+    steep = F.abs(width) < 1.0
+    enter, leave = height(F.col("_cx") * side - r), height((F.col("_cx") + 1) * side + r)
+    low = F.when(steep, F.least("ay", "by")).otherwise(F.least(enter, leave))
+    high = F.when(steep, F.greatest("ay", "by")).otherwise(F.greatest(enter, leave))
+    covered = covered.withColumn("_cy", F.explode(cells(low, high)))
+    placed = points.select("x", "y", F.floor(F.col("x") / side).alias("_cx"), F.floor(F.col("y") / side).alias("_cy"))
+    met = join_small(covered, placed, ["_cx", "_cy"], "inner", max_broadcast_rows, CELL_SALT_BUCKETS)
+
+    def squared(x, y):
+        return (F.col("x") - x) * (F.col("x") - x) + (F.col("y") - y) * (F.col("y") - y)
+
+    dx, dy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
+    along = F.try_divide((F.col("x") - F.col("ax")) * dx + (F.col("y") - F.col("ay")) * dy, dx * dx + dy * dy)
+    along = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(along, F.lit(0.0))))
+    nearest = F.least(squared(F.col("ax"), F.col("ay")), squared(F.col("bx"), F.col("by")),
+                      squared(F.col("ax") + along * dx, F.col("ay") + along * dy))
+    return met.where(nearest < r * r).groupBy("a", "b").agg(F.count(F.lit(1)).alias("points"))
+
+
 def max_abs_latitude(*frames: tuple[DataFrame, str]) -> float:
     """Largest |latitude| over several located point sets (one small aggregate each)."""
     best = 0.0

@@ -11,6 +11,7 @@ from riderisk.plans import crash_jobs as _cj
 from riderisk.plans import label_jobs as _lj
 from riderisk.plans import pricing_jobs as _pj
 from riderisk.plans import reference_sql as _sql
+from riderisk.plans import refresh_jobs as _rj
 from riderisk.plans import station_jobs as _sj
 from riderisk.plans import trip_jobs as _tj
 
@@ -73,6 +74,8 @@ JOBS = {
     "risk_thresholds": _sj.risk_thresholds,
     "station_risk_tiers": _sj.station_risk_tiers,
     "station_risk_layer": _sj.station_risk_layer,
+    "corridor_risk": _sj.corridor_risk,
+    "late_crash_refresh": _rj.late_crash_refresh,
     "station_risk_scores_ground": _sj.station_risk_scores_ground,
     # pricing
     "median_trip_durations": _pj.median_trip_durations,
@@ -99,8 +102,11 @@ JOBS = {
     "quote_with_saved_factors": _pj.quote_with_saved_factors,
     "station_premium_monitor": _pj.station_premium_monitor,
     "monthly_business_case": _pj.monthly_business_case,
+    "adverse_selection_stress": _pj.adverse_selection_stress,
+    "premium_price_list": _pj.premium_price_list,
     # labels
     "accident_proximal_labels": _lj.accident_proximal_labels,
+    "label_sensitivity": _lj.label_sensitivity,
     "accident_proximal_classifier": _lj.accident_proximal_classifier,
 }
 

@@ -10,6 +10,7 @@ than from the raw scans.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,42 +79,68 @@ def scoring_points(clean: DataFrame) -> DataFrame:
     return C.crash_scoring_inputs(clean)
 
 
-@dataclass
 class StationScores:
-    catalog: DataFrame
-    exposure: DataFrame
-    local: DataFrame
-    destination: DataFrame
-    station_risk: DataFrame
-
-
-def score_stations(trips: DataFrame, clean: DataFrame, radius: float = S.DEFAULT_RADIUS,
-                   metric: str = "mercator") -> StationScores:
-    """Catalog, exposure, local score, destination blend and the station risk table.
+    """Station tables of a set of rides and clean crashes; each is built and stored when first asked for.
 
-    ``metric`` chooses the radius test: ``"mercator"`` map units (the default) or
-    ``"ground"`` great-circle metres.
+    ``metric`` chooses the radius test: ``"mercator"`` map units or ``"ground"`` great-circle metres.
     """
-    catalog = station_catalog_from(trips)
-    points = ST.station_points(catalog)
-    scoring = scoring_points(clean)
+
+    def __init__(self, trips: DataFrame, clean: DataFrame, radius: float = S.DEFAULT_RADIUS,
+                 metric: str = "mercator", floor: float = R.RISK_FLOOR, local_weight: float = R.LOCAL_WEIGHT):
+        if metric not in ("mercator", "ground"):
+            raise ValueError(f"unknown metric {metric!r}; use 'mercator' or 'ground'")
+        self.trips, self.clean, self.radius, self.metric = trips, clean, radius, metric
+        self.floor, self.local_weight = floor, local_weight
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """One station per name."""
+        return station_catalog_from(self.trips)
+
+    @cached_property
+    def exposure(self) -> DataFrame:
+        """Crash measures near each located station."""
+        points, scoring = ST.station_points(self.catalog), scoring_points(self.clean)
+        return stash(R.exposure_of_counts(points, crash_measures(points, scoring, self.radius, self.metric)))
+
+    @cached_property
+    def local(self) -> DataFrame:
+        """Local score of each located station."""
+        return R.local_risk_scores(self.exposure, floor=self.floor)
+
+    @cached_property
+    def ride_pairs(self) -> DataFrame:
+        """Rides per start and end station."""
+        return stash(R.ride_pairs(T.destination_trips(self.trips)))
+
+    @cached_property
+    def destination(self) -> DataFrame:
+        """Destination and blended score of each located station."""
+        return stash(R.destination_risk(self.local, self.ride_pairs, self.local_weight))
+
+    @cached_property
+    def station_risk(self) -> DataFrame:
+        """The fourteen-column station risk table."""
+        return stash(R.station_risk_table(self.catalog, self.exposure, self.destination))
+
+
+def crash_measures(points: DataFrame, scoring: DataFrame, radius: float = S.DEFAULT_RADIUS,
+                   metric: str = "mercator") -> DataFrame:
+    """The four crash measures of each station near a crash of ``scoring``."""
     if metric == "ground":
         pairs = S.ground_radius_pairs(points, scoring, radius)
-    elif metric == "mercator":
-        pairs = S.mercator_radius_pairs(points, scoring, radius,
-                                        carry=["is_bike", "cyclist_injuries", "persons_injured"])
     else:
-        raise ValueError(f"unknown metric {metric!r}; use 'mercator' or 'ground'")
-    exposure = stash(R.station_exposure(points, pairs, scoring))
-    local = R.local_risk_scores(exposure)
-    ends = R.trip_end_local_risk(T.destination_trips(trips), local)
-    dest = R.destination_risk(local, ends)
-    table = stash(R.station_risk_table(catalog, exposure, dest))
-    return StationScores(catalog, exposure, local, dest, table)
+        pairs = S.mercator_radius_pairs(points, scoring, radius, carry=["is_bike", "cyclist_injuries", "persons_injured"])
+    return R.exposure_counts(pairs, scoring)
+
+
+def score_stations(trips: DataFrame, clean: DataFrame, **options) -> StationScores:
+    """Station tables of rides and clean crashes; ``options`` are those of ``StationScores``."""
+    return StationScores(trips, clean, **options)
 
 
 def station_scores(spark: SparkSession, folder: str) -> StationScores:
-    """Catalog, exposure, local, destination and blended scores of ``folder``."""
+    """Station tables of ``folder``."""
     return score_stations(read_trips(spark, folder), clean_crashes(spark, folder))
 
 
@@ -133,7 +160,13 @@ def pricing_population(trips: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def fit_factors(trips: DataFrame, clean: DataFrame, scores: StationScores | None = None) -> PricingFactors:
-    """Fit the four pricing tables on ``trips`` (and the given clean crashes).
+    """Fit the four pricing tables on ``trips`` (and the given clean crashes)."""
+    return fit_model(trips, clean, scores)[0]
+
+
+def fit_model(trips: DataFrame, clean: DataFrame,
+              scores: StationScores | None = None) -> tuple[PricingFactors, DataFrame]:
+    """The four pricing tables, and the rides per pricing cell with their raw risk.
 
     The rides are read once for both ride-level fits: one aggregation with two grouping
     sets yields the (rider type, duration) counts behind the medians and the ride counts
@@ -150,8 +183,8 @@ def fit_factors(trips: DataFrame, clean: DataFrame, scores: StationScores | None
     cells = both.where(F.col("_cells") == 1).select(*P.PRICING_CELL, "rides")
     medians = stash(M.median_durations_from_counts(durations))
     rider = stash(M.rider_multipliers(medians))
-    bounds = stash(P.raw_risk_bounds_of_cells(cells, scores.station_risk, grid, rider))
-    return PricingFactors(scores.station_risk, grid, rider, bounds)
+    cells = stash(P.raw_risk(cells, scores.station_risk, grid, rider))
+    return PricingFactors(scores.station_risk, grid, rider, stash(P.raw_risk_bounds(cells))), cells
 
 
 def save_factors(factors: PricingFactors, folder: str) -> PricingFactors:
@@ -179,20 +212,30 @@ def apply_factors(rides: DataFrame, factors: PricingFactors, strict_rider: bool
 
 @dataclass
 class PricedModel:
+    trips: DataFrame
     scores: StationScores
     factors: PricingFactors
-    rides: DataFrame
-    priced: DataFrame
+    #: One row per pricing cell: its factors, premium and number of ``rides``.
+    cells: DataFrame
+
+    @cached_property
+    def rides(self) -> DataFrame:
+        """Pricing rides with parsed times."""
+        return pricing_population(self.trips, self.scores.catalog)
+
+    @cached_property
+    def priced(self) -> DataFrame:
+        """Every pricing ride with its factors, scores and premium."""
+        return apply_factors(self.rides, self.factors)
 
 
 def priced_model(spark: SparkSession, folder: str) -> PricedModel:
-    """Fit on the whole trips table and price every pricing ride."""
+    """The model fitted on the whole trips table."""
     trips = read_trips(spark, folder)
     clean = clean_crashes(spark, folder)
     scores = score_stations(trips, clean)
-    factors = fit_factors(trips, clean, scores)
-    rides = pricing_population(trips, scores.catalog)
-    return PricedModel(scores, factors, rides, apply_factors(rides, factors))
+    factors, cells = fit_model(trips, clean, scores)
+    return PricedModel(trips, scores, factors, P.score_and_price(cells, factors.bounds))
 
 
 def priced_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,6 +243,11 @@ def priced_trips(spark: SparkSession, folder: str) -> DataFrame:
     return priced_model(spark, folder).priced
 
 
+def archive_months(trips: DataFrame) -> int:
+    """How many monthly archives the rides came from."""
+    return trips.agg(F.count_distinct("source_archive")).first()[0]
+
+
 
 __all__ = [
     "PricedModel", "PricingFactors", "StationScores", "apply_factors", "bike_crashes",

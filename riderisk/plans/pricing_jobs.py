@@ -72,7 +72,8 @@ def trip_pricing(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 
 def _priced(spark: SparkSession, folder: str) -> DataFrame:
-    return PL.priced_trips(spark, folder)
+    """Priced cells: reports weight them by their rides, so no single ride is priced again."""
+    return PL.priced_model(spark, folder).cells
 
 
 def premium_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,12 +117,34 @@ def tier_premium_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rides, mean premium and mean ride score per start-station tier and rider type."""
     m = PL.priced_model(spark, folder)
     tiers = PL.stash(RP.station_risk_tiers(m.scores.station_risk).select("station_id", "tier"))
-    return RP.tier_premium_summary(m.priced, tiers)
+    return RP.tier_premium_summary(m.cells, tiers)
 
 
 def portfolio_economics(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly insurance business case from the priced rides."""
-    return RP.portfolio_economics(_priced(spark, folder))
+    m = PL.priced_model(spark, folder)
+    return RP.portfolio_economics(m.cells, PL.archive_months(m.trips))
+
+
+def adverse_selection_stress(spark: SparkSession, folder: str) -> DataFrame:
+    """The business case if cover is bought evenly, and if it is bought for the riskiest rides first."""
+    m = PL.priced_model(spark, folder)
+    return RP.adverse_selection_stress(m.cells, PL.archive_months(m.trips))
+
+
+def premium_price_list(spark: SparkSession, folder: str, model: str | None = None, out: str | None = None) -> DataFrame:
+    """The premium of every station, hour, weekday and rider type, for an app that quotes at ride start.
+
+    Reads the factor tables that ``trip_pricing`` saved under ``model``/factors; without ``model`` the
+    job runs first. The list is written in the order of its key, so its files can be read by range.
+    """
+    if model is None:
+        model = scratch_path(spark, "pricing")
+        trip_pricing(spark, folder, model)
+    saved = PL.load_factors(spark, f"{model.rstrip('/')}/factors")
+    listed = P.price_list(saved.station_risk, saved.grid, saved.rider, saved.bounds)
+    ordered = RP.ordered_report(listed, ["station_id", "day_of_week", "hour_of_day", "member_casual"])
+    return PL.save_table(ordered, out or scratch_path(spark, "price-list"))
 
 
 def premium_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,9 +217,9 @@ def station_premium_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Per start station: priced rides, casual share, premiums and tier, to watch where cover sells."""
     m = PL.priced_model(spark, folder)
     tiers = PL.stash(RP.station_risk_tiers(m.scores.station_risk))
-    return RP.station_premium_monitor(m.priced, tiers)
+    return RP.station_premium_monitor(m.cells, tiers)
 
 
 def monthly_business_case(spark: SparkSession, folder: str) -> DataFrame:
     """Portfolio economics per monthly archive, each annualised from its own month."""
-    return RP.monthly_business_case(_priced(spark, folder))
+    return RP.monthly_business_case(PL.priced_trips(spark, folder))

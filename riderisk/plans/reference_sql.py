@@ -190,17 +190,11 @@ dest2 AS (
             AS risk_score
   FROM dest),
 station_risk AS (
-  SELECT c.station_id, c.name, c.latitude, c.longitude,
-    CAST(coalesce(e.accident_count, 0) AS BIGINT) AS accident_count,
-    CAST(coalesce(e.bike_accident_count, 0) AS BIGINT) AS bike_accident_count,
-    CAST(coalesce(e.cyclist_injuries, 0) AS BIGINT) AS cyclist_injuries,
-    CAST(coalesce(e.total_injuries, 0) AS BIGINT) AS total_injuries,
-    coalesce(e.bike_severity, 0.0::DOUBLE) AS bike_severity,
-    coalesce(e.severity_score, 0.0::DOUBLE) AS severity_score,
-    coalesce(e.bike_accident_rate, 0.0::DOUBLE) AS bike_accident_rate,
+  SELECT c.station_id, c.name, c.latitude, c.longitude, e.accident_count, e.bike_accident_count,
+    e.cyclist_injuries, e.total_injuries, e.bike_severity, e.severity_score, e.bike_accident_rate,
     d.local_risk_score, d.destination_risk_score, d.risk_score
-  FROM catalog c LEFT JOIN exposure e ON c.station_id = e.station_id
-  LEFT JOIN dest2 d ON c.station_id = d.station_id),
+  FROM catalog c JOIN exposure e ON c.station_id = e.station_id
+  JOIN dest2 d ON c.station_id = d.station_id),
 cells AS (
   SELECT CAST(h.range AS INTEGER) AS hour, CAST(d.range AS INTEGER) AS dow
   FROM range(24) h, range(1, 8) d),
@@ -574,7 +568,7 @@ TIER_PREMIUM_SUMMARY_SQL = _q("""SELECT t.tier, p.member_casual, count(*) AS tri
 PORTFOLIO_ECONOMICS_SQL = _q("""
 , b AS (SELECT count(*) AS priced_trips, count(*) FILTER (WHERE member_casual = 'casual') AS casual_trips,
     count(*) FILTER (WHERE member_casual = 'member') AS member_trips, avg(premium_usd) AS mean_premium,
-    count(DISTINCT source_archive) AS months FROM priced),
+    (SELECT count(DISTINCT source_archive) FROM trips) AS months FROM priced),
 c AS (SELECT *, 6700.0::DOUBLE * 0.10::DOUBLE * 0.50::DOUBLE * 5000.0::DOUBLE AS total_losses FROM b),
 d AS (SELECT *, total_losses / priced_trips AS expected_loss_per_trip FROM c),
 e AS (SELECT *, expected_loss_per_trip / mean_premium AS implied_loss_ratio,
@@ -586,6 +580,28 @@ h AS (SELECT *, gwp - claims - expenses - partner_fee AS net FROM g)
 SELECT priced_trips, casual_trips, member_trips, mean_premium, total_losses, expected_loss_per_trip,
   implied_loss_ratio, casual_share, annual_insured, gwp, claims, expenses, partner_fee, net,
   claims / gwp AS loss_ratio, (claims + expenses) / gwp AS combined_ratio, net / gwp AS margin FROM h""")
+ADVERSE_SELECTION_STRESS_SQL = _q("""
+, r AS (SELECT member_casual, trip_risk_raw, premium_usd,
+    CASE member_casual WHEN 'casual' THEN 0.30::DOUBLE WHEN 'member' THEN 0.10::DOUBLE ELSE 0.0::DOUBLE END AS rate,
+    coalesce(6700.0::DOUBLE * 0.10::DOUBLE * 0.50::DOUBLE * 5000.0::DOUBLE * trip_risk_raw / nullif(sum(trip_risk_raw) OVER (), 0), 0) AS loss,
+    count(*) OVER (PARTITION BY member_casual) AS n,
+    count(*) OVER (PARTITION BY member_casual, trip_risk_raw) AS tied,
+    count(*) OVER (PARTITION BY member_casual ORDER BY trip_risk_raw DESC) AS reached
+  FROM priced WHERE trip_risk_raw IS NOT NULL),
+w AS (SELECT 'even' AS scenario, rate AS w, premium_usd, loss FROM r
+  UNION ALL SELECT 'riskiest', greatest(0, least(tied, rate * n - (reached - tied))) / tied, premium_usd, loss FROM r),
+s AS (SELECT scenario, sum(w) * y AS insured_trips, sum(w * premium_usd) * y AS gwp, sum(w * loss) * y AS claims
+  FROM w, (SELECT 12.0::DOUBLE / count(DISTINCT source_archive) AS y FROM trips) GROUP BY scenario, y),
+c AS (SELECT *, gwp * 0.10::DOUBLE + 200000.0::DOUBLE AS expenses, gwp * 0.20::DOUBLE AS partner_fee FROM s)
+SELECT *, gwp - claims - expenses - partner_fee AS net, claims / gwp AS loss_ratio,
+  (claims + expenses) / gwp AS combined_ratio FROM c""")
+PREMIUM_PRICE_LIST_SQL = _q("""
+SELECT s.station_id, g.hour AS hour_of_day, g.dow AS day_of_week, r.member_casual,
+  s.risk_score * g.temporal_multiplier * r.rider_multiplier AS trip_risk_raw,
+  CASE WHEN r.rider_multiplier IS NOT NULL THEN least(greatest(floor((0.5::DOUBLE + 1.5::DOUBLE * CASE WHEN b.hi = b.lo
+    THEN 0.0::DOUBLE ELSE (s.risk_score * g.temporal_multiplier * r.rider_multiplier - b.lo) / (b.hi - b.lo) END)
+    * 100.0::DOUBLE + 0.5::DOUBLE) / 100.0::DOUBLE, 0.5::DOUBLE), 2.0::DOUBLE) END AS premium_usd
+FROM station_risk s, tgrid g, rider r, pbounds b""")
 PREMIUM_HISTOGRAM_SQL = _histogram("priced", "premium_usd", "trips")
 TRIP_SCORE_QUARTILES_BY_RIDER_SQL = _q("""
 , rq AS (SELECT member_casual, trip_risk_score AS v,
@@ -719,3 +735,44 @@ FROM qscored"""
 
 STATION_RISK_SCORES_GROUND_SQL = _q("SELECT * FROM station_risk").replace(
     "FROM pairs p JOIN scoring s", "FROM ground_pairs p JOIN scoring s")
+
+CORRIDOR_RISK_SQL = _q(f"""
+, spots AS (SELECT station_id, latitude AS lat, longitude AS lng, 6378137.0::DOUBLE * radians(longitude) AS x,
+    6378137.0::DOUBLE * ln(tan(pi() / 4 + radians(latitude) / 2)) AS y
+  FROM catalog WHERE latitude <> 0 AND longitude <> 0),
+ridden AS (SELECT t.start_station_id AS s, t.end_station_id AS e, count(*) AS n,
+    any_value(a.x) AS ax, any_value(a.y) AS ay, any_value(b.x) AS bx, any_value(b.y) AS b_y,
+    any_value({_haversine_km("a.lat", "a.lng", "b.lat", "b.lng")}) AS km
+  FROM trips t JOIN spots a ON a.station_id = t.start_station_id JOIN spots b ON b.station_id = t.end_station_id
+  WHERE t.start_station_id <> t.end_station_id GROUP BY 1, 2),
+struck AS (SELECT collision_id, x, y FROM cm WHERE collision_id IN (SELECT collision_id FROM bike)),
+onto AS (SELECT s, e, x, y, ax, ay, bx, b_y, CASE WHEN ax = bx AND ay = b_y THEN 0.0::DOUBLE ELSE greatest(0.0::DOUBLE,
+    least(1.0::DOUBLE, ((x - ax) * (bx - ax) + (y - ay) * (b_y - ay)) / ((bx - ax) ** 2 + (b_y - ay) ** 2))) END AS t
+  FROM ridden, struck),
+close_by AS (SELECT s, e, count(*) AS n FROM onto
+  WHERE sqrt((x - ax - t * (bx - ax)) ** 2 + (y - ay - t * (b_y - ay)) ** 2) < 250 GROUP BY 1, 2)
+SELECT r.s AS start_station_id, r.e AS end_station_id, r.n AS trips, coalesce(h.n, 0) AS corridor_bike_crashes,
+  km AS length_km, coalesce(h.n, 0) / nullif(km, 0) AS crashes_per_km
+FROM ridden r LEFT JOIN close_by h ON h.s = r.s AND h.e = r.e""")
+
+
+def _with_late_reports(sql: str) -> str:
+    """``sql`` on the collisions and late reports together; a late report replaces the row with its id."""
+    return sql.replace("WITH\n", """WITH crashes AS (
+  SELECT * FROM main.crashes WHERE collision_id NOT IN (SELECT collision_id FROM late_crashes)
+  UNION ALL SELECT * FROM late_crashes),
+""", 1)
+
+
+LABEL_SENSITIVITY_SQL = _with_late_reports(_q(f"""
+, lr AS (SELECT row_number() OVER () AS rid, s_ts, e_ts, start_lat, start_lng, end_lat, end_lng
+         FROM tp WHERE s_ts <= e_ts AND start_lat IS NOT NULL AND start_lng IS NOT NULL),
+near AS (SELECT rid, greatest(epoch_us(s_ts) - epoch_us(cdt), epoch_us(cdt) - epoch_us(e_ts)) / 6e7 AS lag,
+    1000 * least({_haversine_km("latitude", "longitude", "start_lat", "start_lng")},
+      CASE WHEN end_lat IS NOT NULL AND end_lng IS NOT NULL
+        THEN {_haversine_km("latitude", "longitude", "end_lat", "end_lng")} END) AS metres
+  FROM lr JOIN bike ON cdt BETWEEN s_ts - INTERVAL 60 MINUTE AND e_ts + INTERVAL 60 MINUTE)
+SELECT r AS radius_m, w AS window_min, (SELECT count(*) FROM lr) AS rides, count(DISTINCT rid) AS labelled_rides,
+  count(DISTINCT rid) / nullif((SELECT count(*) FROM lr), 0) AS labelled_share
+FROM (SELECT unnest([100, 250, 500]) AS r), (SELECT unnest([15, 30, 60]) AS w)
+LEFT JOIN near ON metres <= r AND lag <= w GROUP BY r, w"""))

@@ -149,3 +149,11 @@ def station_risk_scores_ground(spark: SparkSession, folder: str) -> DataFrame:
     """The station risk table with crashes counted within 250 ground metres (great circle)."""
     return PL.score_stations(read_trips(spark, folder), PL.clean_crashes(spark, folder),
                              metric="ground").station_risk
+
+
+def corridor_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Bicycle crashes along the straight line of every ridden station pair, for each direction."""
+    trips = read_trips(spark, folder)
+    catalog = PL.station_catalog_from(trips)
+    bike = S.mercator_points(PL.bike_crashes(spark, folder), "collision_id")
+    return R.corridor_risk(R.ride_pairs(T.destination_trips(trips)), ST.station_points(catalog), bike)

@@ -51,7 +51,8 @@ VEHICLE_COLUMNS = {
     "vehicle_type": "string",
 }
 
-SCHEMAS = {"trips": TRIP_COLUMNS, "crashes": CRASH_COLUMNS, "crash_vehicles": VEHICLE_COLUMNS}
+SCHEMAS = {"trips": TRIP_COLUMNS, "crashes": CRASH_COLUMNS, "crash_vehicles": VEHICLE_COLUMNS,
+           "late_crashes": CRASH_COLUMNS}
 
 
 def conform(df: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -73,7 +74,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of ``trips``, ``crashes`` or ``crash_vehicles`` from ``folder/name.parquet``."""
+    """Read one of the tables of ``SCHEMAS`` from ``folder/name.parquet``."""
     return conform(spark.read.parquet(table_path(folder, name)), SCHEMAS[name])
 
 
@@ -90,3 +91,8 @@ def read_crashes(spark: SparkSession, folder: str) -> DataFrame:
 def read_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """The vehicle table of ``folder`` with its declared column types."""
     return read_table(spark, folder, "crash_vehicles")
+
+
+def read_late_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Collisions reported after the export behind ``crashes`` was closed."""
+    return read_table(spark, folder, "late_crashes")

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
-TABLES = ("trips", "crashes", "crash_vehicles")
+TABLES = ("trips", "crashes", "crash_vehicles", "late_crashes")
 
 
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
-    for name in TABLES:
+    for name in filter(lambda table: os.path.exists(f"{folder}/{table}.parquet"), TABLES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

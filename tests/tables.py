@@ -5,9 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from riderisk.sources.tables import CRASH_COLUMNS, TRIP_COLUMNS, VEHICLE_COLUMNS
+from riderisk.sources.tables import SCHEMAS
 
-SCHEMAS = {"trips": TRIP_COLUMNS, "crashes": CRASH_COLUMNS, "crash_vehicles": VEHICLE_COLUMNS}
 
 
 def write_tables(spark, tables: dict[str, list[dict]]) -> str:

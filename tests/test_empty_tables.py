@@ -10,7 +10,7 @@ from tests.tables import write_tables
 
 @pytest.fixture(scope="module")
 def empty_folder(spark):
-    return write_tables(spark, {"trips": [], "crashes": [], "crash_vehicles": []})
+    return write_tables(spark, {"trips": [], "crashes": [], "crash_vehicles": [], "late_crashes": []})
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
