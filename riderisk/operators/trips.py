@@ -21,10 +21,10 @@ RUSH_HOURS = [7, 8, 9, 17, 18, 19]
 
 
 def parse_trip_times(trips: DataFrame) -> DataFrame:
-    """Replace the start and end text by zone-less timestamps and add ``duration_min``."""
+    """Replace the start and end text by zone-less timestamps and add ``duration_min``; parsed ones stay."""
+    text = [c for c in ("started_at", "ended_at") if dict(trips.dtypes)[c] == "string"]
     return (trips
-            .withColumn("started_at", parse_wallclock("started_at"))
-            .withColumn("ended_at", parse_wallclock("ended_at"))
+            .withColumns({c: parse_wallclock(c) for c in text})
             .withColumn("duration_min", duration_minutes(F.col("started_at"), F.col("ended_at"))))
 
 

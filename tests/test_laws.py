@@ -86,3 +86,28 @@ def test_results_do_not_depend_on_file_layout(spark, folder):
         a = normalise(JOBS[job](spark, folder).collect())
         b = normalise(JOBS[job](spark, split).collect())
         assert a == b, job
+
+
+def test_rides_cost_what_the_price_list_says(spark, folder, tmp_path):
+    priced = JOBS["trip_pricing"](spark, folder, str(tmp_path)).where("hour_of_day is not null")
+    listed = JOBS["premium_price_list"](spark, folder, str(tmp_path), f"{tmp_path}/list")
+    cell = ["start_station_id", "hour_of_day", "day_of_week", F.coalesce("member_casual", F.lit("")).alias("rider"), "premium_usd"]
+    prices = listed.withColumnRenamed("station_id", "start_station_id").select(*cell)
+    assert priced.select(*cell).join(prices, prices.columns, "left_anti").count() == 0
+    assert listed.groupBy("station_id", "member_casual").count().where("count <> 168").count() == 0
+    # The files hold the list in the order of its key.
+    keys = [tuple(r) for r in spark.read.parquet(f"{tmp_path}/list").select(
+        F.input_file_name(), "station_id", "day_of_week", "hour_of_day", F.coalesce("member_casual", F.lit(""))).collect()]
+    assert sorted(keys) == sorted(keys, key=lambda k: k[1:])
+
+
+def test_wider_limits_label_no_fewer_rides(spark, folder):
+    share = {(r.radius_m, r.window_min): r.labelled_share for r in JOBS["label_sensitivity"](spark, folder).collect()}
+    assert len(share) == 9 and max(share.values()) > 0
+    assert all(share[a] <= share[b] for a in share for b in share if a[0] <= b[0] and a[1] <= b[1])
+
+
+def test_risky_buyers_cost_no_less(spark, folder):
+    even, risky = JOBS["adverse_selection_stress"](spark, folder).orderBy("scenario").collect()
+    assert (even.scenario, risky.scenario) == ("even", "riskiest")
+    assert risky.insured_trips == pytest.approx(even.insured_trips) and risky.claims >= even.claims
