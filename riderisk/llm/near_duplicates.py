@@ -22,6 +22,8 @@ from riderisk.session import materialize
 BANDS, ROWS = 32, 5
 RING = 1 << 20
 BLOCK = 2000
+#: Bytes of text that a task turns into shingles at once.
+SLICE = 1 << 20
 
 
 @cache
@@ -60,7 +62,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 def signatures(documents: DataFrame, width: int) -> DataFrame:
     """``doc_id``, set size, a 128-bit hash of the set and the band keys of each document."""
     def run(batches):
-        for part in slices(batches):
+        for part in slices(batches, limit=SLICE):
             rows = []
             for s in shingle_sets(part.column("text"), width):
                 totals = [int(mix(s, salt).sum(dtype=np.uint64).astype(np.int64)) for salt in (1, 2)]
@@ -120,7 +122,7 @@ def _verified(members: DataFrame, documents: DataFrame, width: int, percent: int
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
 
     def load(batches):
-        for part in slices(batches):
+        for part in slices(batches, limit=SLICE):
             sets = [s.tobytes() for s in shingle_sets(part.column("text"), width)]
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in ("g", "doc_id", "blocks", "block")), pa.array(sets, pa.binary())],

@@ -94,21 +94,42 @@ def ngrams(hashes: Column, order: int) -> Column:
     return hashes
 
 
+def copy_weights(documents: DataFrame, share: int = 1000) -> DataFrame:
+    """``documents`` with ``weight``: a group of very many copies weighs about as much as one text.
+
+    The smallest and the largest shingle hash of a text are two samples that near copies nearly always
+    share. Only samples that more than one in ``share`` texts have count as a group, so at most twice
+    ``share`` of them are broadcast. Weights are whole millionths.
+    """
+    shingles = ngrams(F.transform(words(F.col("text")), lambda w: F.xxhash64(w)), 3)
+    samples = documents.select("*", bind(shingles, lambda h: F.array(F.array_min(h), F.array_max(h))).alias("_samples"))
+    total = documents.count()
+    groups = (samples.select(F.explode("_samples").alias("sample")).where("sample is not null").groupBy("sample")
+              .agg(F.count("*").alias("copies")).where(F.col("copies") > max(1, total // share)))
+    least, most = (F.broadcast(groups.select(F.col("sample").alias(f"_{i}"), F.col("copies").alias(f"_copies_{i}"))) for i in (0, 1))
+    joined = (samples.join(least, F.col("_samples")[0] == F.col("_0"), "left")
+              .join(most, F.col("_samples")[1] == F.col("_1"), "left"))
+    copies = F.greatest(F.lit(1), F.coalesce("_copies_0", F.lit(1)), F.coalesce("_copies_1", F.lit(1)))
+    return joined.select(*documents.columns, F.ceil(F.lit(1_000_000) / copies).alias("weight"))
+
+
 def fit_ratio(documents: DataFrame, trusted: DataFrame, order: int = 1, buckets: int = BUCKETS,
               max_trusted: int = 50_000) -> list[float]:
     """Log-likelihood ratio of each n-gram bucket, trusted text over the whole corpus.
 
     ``trusted`` names documents by ``doc_id``; at most ``max_trusted`` of them are used, taken in
-    hash order, which bounds what is broadcast. The corpus counts cover every document. Counts
-    are smoothed by one; without trusted text every ratio is 0.
+    hash order, which bounds what is broadcast. The corpus counts cover every document, but large
+    groups of copies weigh like one text, or their words would look untrusted. Counts are smoothed by
+    one; without trusted text every ratio is 0.
     """
     known = (trusted.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).withColumn("trusted", F.lit(1)))
     grams = ngrams(F.transform(words(F.col("text")), lambda w: F.xxhash64(w)), order)
-    counts = (documents.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
-              .select("trusted", F.explode(grams).alias("gram"))
+    counts = (copy_weights(documents.select("doc_id", "text")).join(F.broadcast(known), "doc_id", "left")
+              .select("trusted", "weight", F.explode(grams).alias("gram"))
               .groupBy(F.pmod("gram", F.lit(buckets)).cast("int").alias("bucket"))
-              .agg(F.count("*").alias("corpus"), F.count("trusted").alias("target")).collect())
+              .agg((F.sum("weight") / 1e6).alias("corpus"),
+                   (F.coalesce(F.sum(F.col("weight") * F.col("trusted")), F.lit(0)) / 1e6).alias("target")).collect())
     corpus, target = sum(r["corpus"] for r in counts), sum(r["target"] for r in counts)
     ratio = [0.0] * buckets
     if target:

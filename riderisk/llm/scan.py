@@ -28,7 +28,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse, modulo 2^64."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = 1 << n.bit_length()
         made = []
         for base in (_BASE, pow(_BASE, -1, 2**64)):
             steps = np.full(size, base, np.uint64)
