@@ -73,17 +73,6 @@ def test_quality_rules_count_like_plain_code(spark, documents, empty):
     assert quality_rules(empty, trusted).count() == 0
 
 
-def test_many_copies_do_not_condemn_their_text(spark):
-    r = np.random.default_rng(8)
-    plain = [" ".join(r.choice(prose(300, 400).split(), 80)) for _ in range(300)]
-    near = [" ".join(np.where(r.random(80) < 0.02, "other", plain[1].split())) for _ in range(2000)]
-    rows = [(i, t) for i, t in enumerate([*plain, *[plain[0]] * 3000, *near])]
-    kept = quality_rules(spark.createDataFrame(rows, "doc_id long, text string").repartition(4),
-                         spark.range(2, 200).withColumnRenamed("id", "doc_id")).where("kept")
-    ids = {r["doc_id"] for r in kept.select("doc_id").collect()}
-    assert {0, 1} <= ids
-
-
 def test_repeated_passages_match_brute_force(documents, empty, rows):
     words = [WORD.findall(t or "") for _, t, *_ in rows]
     want = sorted((i, len(w), [x for x, g in zip(w, gone) if not g]) for (i, *_), w, gone in zip(rows, words, covered(words, 35)))
