@@ -21,7 +21,8 @@ from riderisk.session import materialize
 
 BANDS, ROWS = 32, 5
 RING = 1 << 20
-BLOCK = 2000
+#: Shingles in one block of a candidate group; two blocks are compared at once.
+BLOCK = 1 << 19
 #: Bytes of text that a task turns into shingles at once.
 SLICE = 1 << 20
 
@@ -110,39 +111,85 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tup
     return ids[joined], ids[label[joined]]
 
 
+def _like_typical(large: DataFrame, percent: int) -> DataFrame:
+    """For each member of the large groups, whether its set matches the typical set of its group.
+
+    Each block of a group reads the typical set once, ahead of the sets of its members.
+    """
+    def compare(batches):
+        typical = np.zeros(0, np.uint64)
+        for part in slices(batches, "shingles", 4 * SLICE):
+            leads = np.asarray(part.column("lead"))
+            cuts = np.unique([0, *np.flatnonzero(leads), *(np.flatnonzero(leads) + 1), part.num_rows])
+            for run in (part.slice(a, b - a) for a, b in zip(cuts, cuts[1:])):
+                sets = run.column("shingles").to_pylist()
+                if run.column("lead")[0].as_py():
+                    typical = np.frombuffer(sets[0], np.uint64)
+                    continue
+                sizes = np.array([len(s) // 8 for s in sets])
+                found = np.isin(np.frombuffer(b"".join(sets), np.uint64), typical, kind="sort")
+                common = np.diff(np.cumsum(found)[np.cumsum(sizes) - 1], prepend=0)
+                near = 100 * common >= percent * (sizes + len(typical) - common)
+                yield pa.RecordBatch.from_arrays(
+                    [*(run.column(c) for c in ("g", "doc_id", "typical")), pa.array(sizes), pa.array(near)],
+                    ["g", "doc_id", "typical", "size", "near"])
+
+    columns = ["g", "block", "lead", "doc_id", "typical", "shingles"]
+    leads = large.where("doc_id = typical").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = leads.withColumn("lead", F.lit(1)).select(columns).unionByName(large.withColumn("lead", F.lit(0)).select(columns))
+    return (rows.repartition("g", "block").sortWithinPartitions("g", "block", F.desc("lead"))
+            .mapInArrow(compare, "g long, doc_id long, typical long, size long, near boolean"))
+
+
 def _verified(members: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between the members of each candidate group, confirmed on full sets.
 
-    A group above ``BLOCK`` members is cut into blocks, and each pair of blocks is one unit of
-    work, so every pair is still compared while memory stays bounded.
+    ``members`` holds ``node``, its group ``component``, its set size ``n`` and ``common``, how often
+    its band keys occur. A group with more than ``BLOCK`` shingles is cut into blocks. All its members
+    are first compared with the typical one, which has the most common keys; what matches is joined
+    already. Only the rest is compared with every block, so groups of near copies take one pass,
+    every pair that could add a link is still compared, and memory stays bounded.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
-    members = members.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("g"), "blocks",
+    found = members.groupBy("component").agg(
+        F.ceil(F.sum("n") / F.lit(BLOCK)).cast("int").alias("blocks"),
+        F.max(F.struct("common", "node"))["node"].alias("typical"))
+    members = members.join(found, "component").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("g"), "typical", "blocks",
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
 
     def load(batches):
+        names = ["g", "doc_id", "typical", "blocks", "block"]
         for part in slices(batches, limit=SLICE):
             sets = [s.tobytes() for s in shingle_sets(part.column("text"), width)]
-            yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("g", "doc_id", "blocks", "block")), pa.array(sets, pa.binary())],
-                ["g", "doc_id", "blocks", "block", "shingles"])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(sets, pa.binary())],
+                                             [*names, "shingles"])
 
     def link(batches):
         for group in groups(batches, ["g", "p", "q"]):
             sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
             ids = np.asarray(group["doc_id"])
-            keep = [i for i, s in enumerate(sets) if len(s)]
-            if len(keep) > 1:
-                a, b = spanning_links(ids[keep], [sets[i] for i in keep], percent)
+            if len(ids) > 1:
+                a, b = spanning_links(ids, sets, percent)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    loaded = (documents.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
-              .select("g", "doc_id", "blocks", "block", "text")
-              .mapInArrow(load, "g long, doc_id long, blocks int, block int, shingles binary"))
-    return (loaded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("g", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "doc_id", "shingles")
-            .repartition("g", "p", "q").sortWithinPartitions("g", "p", "q").mapInArrow(link, "a long, b long"))
+    sets = materialize(documents.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
+                       .select("g", "doc_id", "typical", "blocks", "block", "text")
+                       .mapInArrow(load, "g long, doc_id long, typical long, blocks int, block int, shingles binary")
+                       .where("length(shingles) > 0"))
+    large = sets.where("blocks > 1")
+    compared = materialize(_like_typical(large, percent))
+    rest = compared.where("not near").select("g", "doc_id", "size")
+    parts = rest.groupBy("g").agg(F.ceil(F.sum("size") / F.lit(BLOCK)).cast("int").alias("parts"))
+    columns = ["g", "p", "q", "doc_id", "shingles"]
+    whole = sets.where("blocks = 1").withColumns({"p": F.lit(0), "q": F.lit(0)}).select(columns)
+    unlike = (large.join(rest.drop("size"), ["g", "doc_id"], "left_semi").join(parts, "g")
+              .withColumn("p", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+              .withColumn("q", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(columns))
+    others = (large.join(parts, "g").withColumn("p", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .withColumn("q", F.col("block")).select(columns))
+    pairs = whole.unionByName(unlike).unionByName(others)
+    return (pairs.repartition("g", "p", "q").sortWithinPartitions("g", "p", "q").mapInArrow(link, "a long, b long")
+            .unionByName(compared.where("near").select(F.col("doc_id").alias("a"), F.col("typical").alias("b"))))
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -156,11 +203,14 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     """
     signed = materialize(signatures(documents, width))
     classes = materialize(signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-                          .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
+                          .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
     keys = classes.select("node", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    loose = connected_components(keys.join(shared, "key").select(F.col("node").alias("a"), "b"))
-    found = connected_components(_verified(materialize(loose), documents, width, percent))
+    shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("uses")).where("uses > 1")
+    near = materialize(keys.join(shared, "key").groupBy("node", "b").agg(F.sum("uses").alias("uses")))
+    loose = connected_components(near.select(F.col("node").alias("a"), "b"))
+    members = (loose.join(near.groupBy("node").agg(F.sum("uses").alias("common")), "node")
+               .join(classes.select("node", "n"), "node"))
+    found = connected_components(_verified(materialize(members), documents, width, percent))
     named = classes.join(found, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     return (signed.join(named, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

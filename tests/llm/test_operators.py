@@ -115,24 +115,48 @@ def test_few_windows_cover_what_all_cover():
         assert len(few) <= len(starts)
 
 
-def test_near_duplicates_match_brute_force(documents, empty, rows):
+def linked(rows: list[tuple]) -> dict[int, tuple[int, int]]:
+    """Brute force: size of each text's set of three-word shingles and the smallest id that links reach."""
     def shingles(text):
         w = WORD.findall((text or "").lower())
         return {tuple(w[i:i + 3]) for i in range(len(w) - 2)} or ({tuple(w)} if w else set())
 
     sets = {i: shingles(t) for i, t, *_ in rows}
     label = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) > 0:
-                    label[a] = label[b] = min(label[a], label[b])
+    links = [(a, b) for a in sets for b in sets if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) > 0]
+    before = None
+    while label != before:
+        before = dict(label)
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return {i: (len(sets[i]), label[i]) for i in sets}
+
+
+def test_near_duplicates_match_brute_force(documents, empty, rows):
     got = near_duplicates(documents, 3, 85).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), label[i]) for i in sets}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == linked(rows)
     assert near_duplicates(empty).count() == 0
     assert {r["doc_id"] for r in drop_near_duplicates(documents).collect()} == set(range(13)) - {1, 2}
 
 
+def test_large_groups_lose_no_link(spark, monkeypatch):
+    """Near copies, chains that leave the typical copy, and lookalikes below the limit, in blocks of few texts."""
+    monkeypatch.setattr("riderisk.llm.near_duplicates.BLOCK", 1000)
+    base = prose(30, 150).split()
+    texts = []
+    for i in range(40):
+        changed = list(base)
+        changed[7 * (i % 20)] = f"new{i}"
+        texts.append(" ".join(changed))
+    for i in range(30):
+        texts.append(" ".join([*prose(31, 4 * i).split(), *base[4 * i:]]))
+    for i in range(10):
+        texts.append(" ".join(base[:100] + prose(40 + i, 50).split()))
+    rows = [(i * 7 % 80, t) for i, t in enumerate(texts)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), 3, 85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == linked(rows)
+
+
 def test_one_row_of_repeated_and_null_ids_stays(spark):
     text, other = prose(20, 80), prose(21, 80)
     table = spark.createDataFrame([(1, text), (1, text), (None, other), (None, other), (2, prose(22, 80)), (3, prose(23, 80)),
