@@ -18,6 +18,8 @@ WORD = "[^ \\t-\\r]"
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 BUCKETS = 1 << 14
+#: Places that count the samples of texts, to find texts with many copies.
+SAMPLE_BUCKETS = 1 << 16
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -94,21 +96,54 @@ def ngrams(hashes: Column, order: int) -> Column:
     return hashes
 
 
+def samples(hashes: Column) -> Column:
+    """Four places for a text, the smallest hashes of its runs of four words; near copies share most of them."""
+    least = F.slice(F.sort_array(ngrams(hashes, 4)), 1, 4)
+    return F.transform(least, lambda h: F.pmod(F.xxhash64(h), F.lit(SAMPLE_BUCKETS)).cast("int"))
+
+
+def copy_weights(documents: DataFrame) -> list[float]:
+    """Weight of each sample place: 1, or less where far more texts meet than chance explains.
+
+    A place may hold one text and twice the median of the places in use without loss; the texts of a
+    fuller one share that weight. So a group of copies counts like a few texts, whatever
+    its size, and the table of places has a fixed size.
+    """
+    hashes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
+    counts = dict(documents.select(F.explode(samples(hashes)).alias("place")).groupBy("place").count().collect())
+    usual = 1 + 2 * sorted(counts.values())[len(counts) // 2] if counts else 1
+    return [round(min(1.0, usual / counts.get(i, 1)), 6) for i in range(SAMPLE_BUCKETS)]
+
+
+def _table(values: list[float]) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
+
+
 def fit_ratio(documents: DataFrame, trusted: DataFrame, order: int = 1, buckets: int = BUCKETS,
               max_trusted: int = 50_000) -> list[float]:
     """Log-likelihood ratio of each n-gram bucket, trusted text over the whole corpus.
 
     ``trusted`` names documents by ``doc_id``; at most ``max_trusted`` of them are used, taken in
-    hash order, which bounds what is broadcast. The corpus counts cover every document. Counts
-    are smoothed by one; without trusted text every ratio is 0.
+    hash order, which bounds what is broadcast. The corpus counts cover every document, but a text
+    with very many copies counts like a few (``copy_weights``), so that copies can't make it look
+    unlike trusted text. Counts are smoothed by one; without trusted text every ratio is 0.
     """
     known = (trusted.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).withColumn("trusted", F.lit(1)))
-    grams = ngrams(F.transform(words(F.col("text")), lambda w: F.xxhash64(w)), order)
+    weights = _table(copy_weights(documents))
+
+    def weighed(hashes: Column) -> Column:
+        # The second most common sample decides: one that comes from a shared passage changes nothing.
+        shares = F.sort_array(F.transform(samples(hashes), lambda i: F.get(weights, i)))
+        return F.struct(F.coalesce(F.get(shares, F.lit(1)), F.lit(1.0)).alias("weight"), ngrams(hashes, order).alias("grams"))
+
+    hashes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
     counts = (documents.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
-              .select("trusted", F.explode(grams).alias("gram"))
+              .select("trusted", bind(hashes, weighed).alias("found"))
+              .select("trusted", "found.weight", F.explode("found.grams").alias("gram"))
               .groupBy(F.pmod("gram", F.lit(buckets)).cast("int").alias("bucket"))
-              .agg(F.count("*").alias("corpus"), F.count("trusted").alias("target")).collect())
+              .agg(F.sum("weight").alias("corpus"),
+                   F.sum(F.when(F.col("trusted") == 1, F.col("weight"))).alias("target")).na.fill(0.0).collect())
     corpus, target = sum(r["corpus"] for r in counts), sum(r["target"] for r in counts)
     ratio = [0.0] * buckets
     if target:
@@ -126,7 +161,7 @@ def quality_rules(documents: DataFrame, trusted: DataFrame, order: int = 1, thre
     ``threshold``. Null and empty texts have no words and fail. Other columns pass through;
     columns named like a result are replaced. Repeated rows are judged alike.
     """
-    ratio = F.split(F.lit(",".join(map(str, fit_ratio(documents, trusted, order)))), ",").cast("array<double>")
+    ratio = _table(fit_ratio(documents, trusted, order))
 
     def mean(grams: Column) -> Column:
         total = F.aggregate(grams, F.lit(0.0), lambda t, h: t + F.get(ratio, F.pmod(h, F.lit(BUCKETS)).cast("int")))

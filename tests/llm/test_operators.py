@@ -178,6 +178,19 @@ def test_corpus_keeps_the_text_of_repeated_rows(spark, tmp_path):
     assert min(tokens.values()) > 80
 
 
+def test_one_of_thousands_of_copies_of_a_good_text_stays(spark, tmp_path):
+    r = np.random.default_rng(5)
+    vocabulary = prose(50, 400).split()
+    texts = [" ".join(r.choice(vocabulary, 120)) for _ in range(301)]
+    copies = [texts[300]] * 2000 + [f"{texts[300]} {a} {b}" for a in vocabulary[:50] for b in vocabulary[:40]]
+    rows = [(i, t, "en", "s", len(t)) for i, t in enumerate(texts[:300] + copies)]
+    spark.createDataFrame([(i, 1) for i in range(200)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame(rows, SCHEMA)
+    good = corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path))
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_one_of_near_copies(spark, good, str(tmp_path)).collect()}
+    assert kept == set(range(301))
+
+
 def test_components_follow_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 85), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
