@@ -126,16 +126,17 @@ def narrow_bike_test(has_flag: bool = True) -> Column:
     return test
 
 
-def clean_crashes(crashes: DataFrame, vehicles: DataFrame, year: int = DEFAULT_YEAR,
+def clean_crashes(crashes: DataFrame, vehicles: DataFrame, year: int | None = DEFAULT_YEAR,
                   box_lat=BOX_LAT, box_lon=BOX_LON, require_time: bool = False) -> DataFrame:
-    """Collisions of one year inside the box, with parsed time, vehicle flag and wide bike flag.
+    """Collisions of one year (``None``: of any) inside the box, with parsed time, vehicle flag and wide bike flag.
 
     Filters run before the vehicle join so the join only sees kept collisions. A row
     with a malformed time stays (its ``crash_dt`` and ``hour`` are null) unless
     ``require_time`` is set.
     """
     timed = with_crash_time(crashes)
-    kept = timed.where(in_year(F.col("crash_date"), year)
+    dated = F.col("crash_date").isNotNull() if year is None else in_year(F.col("crash_date"), year)
+    kept = timed.where(dated
                        & in_box(F.col("latitude"), F.col("longitude"), box_lat, box_lon))
     if require_time:
         kept = kept.where(F.col("crash_dt").isNotNull())

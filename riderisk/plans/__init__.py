@@ -13,6 +13,7 @@ from riderisk.plans import pricing_jobs as _pj
 from riderisk.plans import reference_sql as _sql
 from riderisk.plans import refresh_jobs as _rj
 from riderisk.plans import station_jobs as _sj
+from riderisk.plans import study_jobs as _dj
 from riderisk.plans import trip_jobs as _tj
 
 JOBS = {
@@ -104,6 +105,11 @@ JOBS = {
     "monthly_business_case": _pj.monthly_business_case,
     "adverse_selection_stress": _pj.adverse_selection_stress,
     "premium_price_list": _pj.premium_price_list,
+    # studies
+    "station_risk_backtest": _dj.station_risk_backtest,
+    "riding_hour_crash_rates": _dj.riding_hour_crash_rates,
+    "model_parameter_sensitivity": _dj.model_parameter_sensitivity,
+    "station_hour_pricing": _dj.station_hour_pricing,
     # labels
     "accident_proximal_labels": _lj.accident_proximal_labels,
     "label_sensitivity": _lj.label_sensitivity,

@@ -42,8 +42,8 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 # ---- crashes -----------------------------------------------------------------------------------
 
-def clean_crashes(spark: SparkSession, folder: str, year: int = C.DEFAULT_YEAR) -> DataFrame:
-    """Clean collisions of ``folder`` (one year, inside the city box, with bicycle flags)."""
+def clean_crashes(spark: SparkSession, folder: str, year: int | None = C.DEFAULT_YEAR) -> DataFrame:
+    """Clean collisions of ``folder`` (one year or all, inside the city box, with bicycle flags)."""
     return C.clean_crashes(read_crashes(spark, folder), read_vehicles(spark, folder), year)
 
 
@@ -92,6 +92,13 @@ class StationScores:
         self.trips, self.clean, self.radius, self.metric = trips, clean, radius, metric
         self.floor, self.local_weight = floor, local_weight
 
+    def variant(self, clean: DataFrame | None = None, radius: float | None = None) -> StationScores:
+        """Scores of the same rides with other crashes or another radius; ride tables are built once."""
+        other = StationScores(self.trips, self.clean if clean is None else clean, radius or self.radius, self.metric,
+                              self.floor, self.local_weight)
+        other.catalog, other.ride_pairs = self.catalog, self.ride_pairs
+        return other
+
     @cached_property
     def catalog(self) -> DataFrame:
         """One station per name."""

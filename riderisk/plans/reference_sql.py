@@ -776,3 +776,55 @@ SELECT r AS radius_m, w AS window_min, (SELECT count(*) FROM lr) AS rides, count
   count(DISTINCT rid) / nullif((SELECT count(*) FROM lr), 0) AS labelled_share
 FROM (SELECT unnest([100, 250, 500]) AS r), (SELECT unnest([15, 30, 60]) AS w)
 LEFT JOIN near ON metres <= r AND lag <= w GROUP BY r, w"""))
+
+
+# ---- studies -----------------------------------------------------------------------------------
+
+def _in_years(sql: str, test: str) -> str:
+    """``sql`` with crashes of the years that pass ``test`` in place of 2025."""
+    return "(" + sql.replace("year(cdate) = 2025", f"year(cdate) {test}") + ")"
+
+
+def _backtest(year: int) -> str:
+    # Equal scores differ in their last bits, so they are compared at 12 decimals.
+    rounded = STATION_RISK_TIERS_SQL.replace("score, risk_score AS v", "score, round(risk_score, 12) AS v")
+    tiers = _in_years(rounded.replace("s.risk_score <", "round(s.risk_score, 12) <"), f"= {year}")
+    later = _in_years(STATION_CRASH_EXPOSURE_SQL, f"= {year + 1}")
+    return f"""SELECT CAST({year} AS INTEGER) AS score_year, tier, count(*) AS stations,
+  CAST(sum(bike_accident_count) AS BIGINT) AS later_bike_crashes,
+  sum(bike_accident_count) / nullif(sum(sum(bike_accident_count)) OVER (), 0)::DOUBLE AS later_share,
+  sum(bike_accident_count) / count(*)::DOUBLE AS crashes_per_station
+FROM {tiers} JOIN {later} USING (station_id) GROUP BY tier"""
+
+
+STATION_RISK_BACKTEST_SQL = f"({_backtest(2023)}) UNION ALL ({_backtest(2024)})"
+
+RIDING_HOUR_CRASH_RATES_SQL = _q("""
+, ridden AS (
+  SELECT hour(h) AS hour, isodow(h) AS dow,
+    sum(epoch_us(least(e_ts, h + INTERVAL 1 HOUR)) - epoch_us(greatest(s_ts, h))) / 3.6e9::DOUBLE AS ride_hours
+  FROM (SELECT s_ts, e_ts, unnest(generate_series(date_trunc('hour', s_ts), e_ts, INTERVAL 1 HOUR)) AS h
+        FROM tpd WHERE dur BETWEEN 1.0::DOUBLE AND 180.0::DOUBLE)
+  GROUP BY 1, 2),
+rated AS (SELECT g.*, coalesce(r.ride_hours, 0.0::DOUBLE) AS ride_hours FROM tgrid g LEFT JOIN ridden r USING (hour, dow))
+SELECT hour, dow, ride_hours, accident_count, temporal_multiplier,
+  (accident_count / nullif(ride_hours, 0)) / nullif(sum(accident_count) OVER () / nullif(sum(ride_hours) OVER (), 0), 0)
+    AS rate_multiplier
+FROM rated""")
+
+STATION_HOUR_PRICING_SQL = _q(f"""
+, any_bike AS {_in_years(_q("SELECT collision_id, chour FROM bike WHERE chour IS NOT NULL"), "> 0")},
+near_bike AS (SELECT station_id, chour FROM {_in_years(CRASH_STATION_PAIRS_SQL, "> 0")} JOIN any_bike USING (collision_id)),
+share AS (SELECT chour, count(*) / (SELECT count(*) FROM any_bike)::DOUBLE AS part FROM any_bike GROUP BY chour),
+own AS (SELECT station_id, chour, count(*) AS n FROM near_bike GROUP BY ALL),
+whole AS (SELECT station_id, count(*) AS n FROM near_bike GROUP BY ALL),
+joint AS (
+  SELECT p.*, coalesce((coalesce(o.n, 0) + 20 * s.part) / (coalesce(w.n, 0) + 20) / s.part, 1.0::DOUBLE) AS station_factor
+  FROM priced p LEFT JOIN share s ON s.chour = p.hour_of_day LEFT JOIN whole w ON w.station_id = p.start_station_id
+  LEFT JOIN own o ON o.station_id = p.start_station_id AND o.chour = p.hour_of_day),
+joint_ends AS (SELECT min(trip_risk_raw * station_factor) AS lo, max(trip_risk_raw * station_factor) AS hi FROM joint)
+SELECT start_station_id, hour_of_day, count(*) AS trips, max(station_factor) AS station_factor,
+  avg(0.5 + 1.5 * trip_risk_score) AS avg_premium,
+  avg(0.5 + 1.5 * CASE WHEN trip_risk_raw IS NULL THEN NULL WHEN hi = lo THEN 0
+                       ELSE (trip_risk_raw * station_factor - lo) / (hi - lo) END) AS avg_joint_premium
+FROM joint, joint_ends GROUP BY start_station_id, hour_of_day""")
