@@ -109,7 +109,8 @@ def read_trip_archives(spark: SparkSession, pattern: str, first_only: bool = Fal
     """Every ride record of every CSV member of the matching archives, as typed columns."""
     members = archive_members(spark, pattern, first_only)
     n = members.count()
-    spread = members.repartition(max(1, n), "archive_path", "member")
+    # Ranges give each member a task of its own; hashes would put several in one.
+    spread = members.repartitionByRange(max(1, n), "archive_path", "member")
     text = spread.mapInArrow(_stream_members, _TEXT_SCHEMA)
     return text.select(*[F.col(c).try_cast(t).alias(c) if t != "string" else F.col(c)
                          for c, t in TRIP_COLUMNS.items()])

@@ -7,6 +7,7 @@ import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from riderisk.sources.archives import read_trip_archives
 from riderisk.sources.csvfiles import read_crash_csv
@@ -70,3 +71,12 @@ def test_extracted_trip_csv(spark):
     assert rows["A"].start_lat == 40.7 and rows["A"].source_member == "202503-tripdata_1.csv"
     assert rows["B"].start_lat is None and rows["B"].member_casual == ""
     assert {r.source_archive for r in rows.values()} == {"202503-tripdata.zip"}
+
+
+def test_every_member_has_a_task_of_its_own(spark):
+    folder = tempfile.mkdtemp(prefix="riderisk-zip-")
+    for month in range(1, 9):
+        _archive(os.path.join(folder, f"2025{month:02}-tripdata.zip"),
+                 {f"2025{month:02}-tripdata_{i}.csv": f"ride_id\nr{month}{i}\n" for i in (1, 2)})
+    tasks = read_trip_archives(spark, f"{folder}/*.zip").select(F.spark_partition_id()).distinct().count()
+    assert tasks == 16
